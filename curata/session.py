@@ -62,3 +62,34 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def ensure_dir(path: str) -> str:
     os.makedirs(local_path(path), exist_ok=True)
     return path
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers.
+
+    Jobs with Python tasks (store listing, media fetch, packing, stateful
+    streams) need ``curata`` on the executors.  When it is not installed there,
+    a zip of the package is written to the shared work folder once per
+    application and added with ``addPyFile``, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = local_path(f"{work_dir(spark)}/py-{uuid.uuid4().hex[:8]}")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "curata.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
