@@ -249,3 +249,39 @@ __all__ = [
     "validate_batch",
     "validate_annotation_batch",
 ]
+
+
+def geometry_value_check(spark: SparkSession, root: str) -> DataFrame:
+    """Annotation rows whose geometry values cannot be drawn, with every problem found.
+
+    Problems: ``bbox_nan`` (a 2-D box coordinate is NaN), ``bbox_negative_size``
+    (width or height below 0), ``keypoints_length`` (the flat point list is
+    neither 2 nor 3 values per joint), ``polygon_too_few_points`` (fewer than
+    3 vertices) and ``polygon_bad_vertex`` (a vertex without exactly 2
+    coordinates).  Only members that are set are checked; every row counts.
+    """
+    ann = read_table(spark, root, "annotations")
+    g = F.col("geometry")
+    box = g.getField("bbox2d")
+    kp = g.getField("keypoints")
+    poly = g.getField("polygon").getField("points")
+    coords = [box.getField(c) for c in ("x", "y", "width", "height")]
+    any_nan = coords[0].isNull() & F.lit(False)
+    for c in coords:
+        any_nan = any_nan | F.coalesce(F.isnan(c), F.lit(False))
+    n_points = F.size(kp.getField("points"))
+    joints = kp.getField("num_joints")
+    problems = F.array(
+        F.when(box.isNotNull() & any_nan, F.lit("bbox_nan")),
+        F.when(box.isNotNull() & ((box.getField("width") < 0) | (box.getField("height") < 0)), F.lit("bbox_negative_size")),
+        F.when(
+            kp.getField("points").isNotNull() & joints.isNotNull() & (n_points != joints * 2) & (n_points != joints * 3),
+            F.lit("keypoints_length"),
+        ),
+        F.when(poly.isNotNull() & (F.size(poly) < 3), F.lit("polygon_too_few_points")),
+        F.when(poly.isNotNull() & F.exists(poly, lambda v: F.coalesce(F.size(v), F.lit(-1)) != 2), F.lit("polygon_bad_vertex")),
+    )
+    out = ann.select(
+        "annotation_id", "annotation_type", F.array_sort(F.filter(problems, lambda x: x.isNotNull())).alias("problems")
+    )
+    return out.where(F.size("problems") > 0)

@@ -73,6 +73,10 @@ def write_table(
         ).otherwise(F.col(part))
         out = out.withColumn(part, guard.cast(schema[part].dataType))
     path = table_path(root, name)
+    if part is not None:
+        # adaptive execution writes few files per partition value and splits
+        # a hot value over several tasks
+        out = out.hint("rebalance", part)
     writer = out.write.mode(mode)
     if part is not None:
         writer = writer.partitionBy(part)
