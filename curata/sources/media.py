@@ -162,7 +162,9 @@ def _pack(root: str, out_dir: str, attempts: int):
                     else:
                         # A read that still fails after its retries fails the task, so
                         # Spark reruns the whole shard under a new attempt name.
-                        with zf.open(zipfile.ZipInfo(entry, date_time=(1980, 1, 1, 0, 0, 0)), "w", force_zip64=True) as member:
+                        info = zipfile.ZipInfo(entry, date_time=(1980, 1, 1, 0, 0, 0))
+                        info.compress_type = zipfile.ZIP_DEFLATED
+                        with zf.open(info, "w", force_zip64=True) as member:
 
                             def sink(data, member=member, sha=sha, crc=crc):
                                 member.write(data)
