@@ -198,3 +198,43 @@ def test_ingest_stream_drops_repeats_across_batches(spark):
 
     want = con.execute(sql_file("stream_ingest_annotations")).fetchall()
     assert got.count() == len(want) == again.count()
+
+
+def _read_lines(folder):
+    out = {}
+    for d, _, files in os.walk(folder):
+        for f in files:
+            if f.startswith("part-"):
+                parts = dict(seg.split("=", 1) for seg in os.path.relpath(d, folder).split(os.sep) if "=" in seg)
+                key = (parts["data_name"], parts["table_name"])
+                with open(os.path.join(d, f), encoding="utf-8") as fh:
+                    out.setdefault(key, []).extend(json.loads(line) for line in fh)
+    return out
+
+
+def _leaf_values(obj, prefix=""):
+    for k, v in obj.items():
+        if isinstance(v, dict):
+            yield from _leaf_values(v, prefix + k + ".")
+        else:
+            yield prefix + k, v
+
+
+@pytest.mark.parametrize("fallback", [False, True])
+def test_per_dataset_export_prunes_per_dataset(spark, monkeypatch, fallback):
+    if fallback:
+        monkeypatch.setattr(export, "MAX_FIELD_SETS", 0)
+    out = run_dir(spark, "per-dataset")
+    report = {(r["data_name"], r["table_name"]): r["n_rows"] for r in export.export_per_dataset(spark, data_dir("odd"), out=out).collect()}
+    written = _read_lines(local_path(out))
+    for key, n in report.items():
+        objs = written.get(key, [])
+        assert len(objs) == n, key
+        seen_keys = {p for o in objs for p, _ in _leaf_values(o)}
+        non_null = {p for o in objs for p, v in _leaf_values(o) if v is not None}
+        # every written leaf has a value in some row of the dataset; a name
+        # without one can only be a struct that is NULL in some rows and set
+        # in others
+        for p in seen_keys - non_null:
+            assert any(q.startswith(p + ".") for q in non_null), (key, p)
+    assert set(written) <= set(report)
