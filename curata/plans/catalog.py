@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curata.operators.grouping import group_collect
 from curata.session import run_dir, use_utc
 from curata.sources.tables import read_table, write_table
 
@@ -61,10 +62,10 @@ def category_frequency(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_annotations"),
         F.countDistinct("asset_id").alias("n_assets"),
     )
-    ranked = counts.join(names, counts["category_id"].eqNullSafe(names["category_id"]) & counts["category_id"].isNotNull(), "left")
+    ranked = counts.join(names, "category_id", "left")
     return ranked.select(
-        counts["category_id"],
-        names["name"],
+        "category_id",
+        "name",
         "n_annotations",
         "n_assets",
         F.rank().over(Window.orderBy(F.desc("n_annotations"))).cast("int").alias("rank"),
@@ -185,11 +186,7 @@ def assets_captured_per_month(spark: SparkSession, root: str) -> DataFrame:
 
 def collect_categories_per_asset(spark: SparkSession, root: str) -> DataFrame:
     """Per asset_id (NULL a group of its own): sorted category ids and their count."""
-    ann = read_table(spark, root, "annotations").select("asset_id", "category_id")
-    return ann.groupBy("asset_id").agg(
-        F.sort_array(F.collect_list("category_id")).alias("category_id"),
-        F.count("category_id").alias("count"),
-    )
+    return group_collect(read_table(spark, root, "annotations"), ["asset_id"], "category_id")
 
 
 def splits_membership(spark: SparkSession, root: str) -> DataFrame:

@@ -213,7 +213,8 @@ def write_validated(validated: DataFrame, out: str) -> tuple[str, str]:
 
 def validate_annotation_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate the annotations as one batch: accepted rows are appended to the
-    annotations table, rejected ones go to a quarantine table with reasons.
+    annotations table, rejected ones go to a quarantine table with reasons,
+    and the accepted and quarantined counts go to ``<out>/counts.parquet``.
 
     Returns one row per distinct input row (annotations columns without
     geometry, plus reasons), read back from the two written tables.
@@ -222,6 +223,7 @@ def validate_annotation_batch(spark: SparkSession, root: str, out: str | None =
     validated = validate_batch(batch, read_table(spark, root, "assets")).persist(StorageLevel.MEMORY_AND_DISK)
     out = out or run_dir(spark, "validate_annotation_batch")
     acc_path, rej_path = write_validated(validated, out)
+    validation_counts(validated).write.mode("overwrite").parquet(f"{out.rstrip('/')}/counts.parquet")
     validated.unpersist()
     accepted = read_table(spark, out, "annotations").select(*ANNOTATION_COLUMNS, F.array().cast("array<string>").alias("reasons"))
     rejected = spark.read.parquet(rej_path).select(*ANNOTATION_COLUMNS, "reasons")
