@@ -83,11 +83,16 @@ def key_uniqueness_report(spark: SparkSession, root: str, keys=KEY_CANDIDATES) -
 def duplicate_annotation_ids(spark: SparkSession, root: str) -> DataFrame:
     """annotation_id values held by several rows, with row and distinct-row counts.
 
-    Whole rows are first counted per distinct row (NULL equal to NULL, NaN to
-    NaN), then per id: two partial aggregations and no window.
+    Ids held by several rows are found first with a partially aggregated
+    count of ids; only the rows of those ids (a small share) are then grouped
+    as whole rows (NULL equal to NULL, NaN to NaN), so the wide geometry
+    column is shuffled for the repeated ids alone.  The NULL id is matched
+    NULL-safely.
     """
     ann = read_table(spark, root, "annotations")
-    per_row = ann.groupBy(*ann.columns).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = duplicate_values(ann.select("annotation_id"), "annotation_id").select(F.col("annotation_id").alias("_id"))
+    rows = ann.join(repeated, ann["annotation_id"].eqNullSafe(repeated["_id"]), "left_semi")
+    per_row = rows.groupBy(*ann.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_id = per_row.groupBy("annotation_id").agg(
         F.sum("_n").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_rows"),
