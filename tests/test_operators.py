@@ -24,12 +24,25 @@ from curata.sources.tables import conform, read_table, write_table
 # --- gapless numbering ---------------------------------------------------------------
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small test data in many partitions, as large data would be."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.set(key, old)
+
+
 @pytest.mark.parametrize("parts", [1, 3, 7])
-def test_number_rows_is_gapless_and_ordered(spark, parts):
+def test_number_rows_is_gapless_and_ordered(spark, parts, many_partitions):
     rnd = random.Random(parts)
     keys = [rnd.choice([None, *range(40)]) for _ in range(300)]
     df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k int, i int").repartition(parts)
-    out = number_rows(df, [F.asc_nulls_first("k")], 10, "rid").collect()
+    numbered = number_rows(df, [F.asc_nulls_first("k")], 10, "rid")
+    if parts > 1:
+        assert numbered.rdd.getNumPartitions() > 1
+    out = numbered.collect()
     ids = sorted(r["rid"] for r in out)
     assert ids == list(range(10, 310))
     ordered = sorted(out, key=lambda r: r["rid"])
