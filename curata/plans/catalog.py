@@ -249,3 +249,30 @@ def assets_without_annotations(spark: SparkSession, root: str) -> DataFrame:
     ann_ids = read_table(spark, root, "annotations").select("asset_id").where(F.col("asset_id").isNotNull())
     per_asset = assets.groupBy("asset_id").agg(F.min("data_name").alias("data_name"))
     return per_asset.join(ann_ids, "asset_id", "left_anti")
+
+
+def split_leakage_by_uri(spark: SparkSession, root: str) -> DataFrame:
+    """Stored media whose annotations fall into more than one split label.
+
+    The same uri registered under several asset ids escapes a check by
+    asset: its images leak across splits anyway.  One row per uri whose
+    annotations (joined through every asset row naming that uri) carry two or
+    more distinct non-NULL split labels: uri, asset_ids (ascending distinct),
+    split_names (ascending distinct), n_annotations.  The per-uri lists are
+    built from distinct (uri, value) pairs, so their size is bounded by the
+    assets and labels of one uri, not by its annotation rows.
+    """
+    pairs = (
+        read_table(spark, root, "assets")
+        .select("asset_id", "uri")
+        .where(F.col("asset_id").isNotNull() & F.col("uri").isNotNull())
+        .distinct()
+    )
+    ann = read_table(spark, root, "annotations").select("asset_id", "split_name").where(F.col("split_name").isNotNull())
+    joined = ann.join(pairs, "asset_id")
+    per_uri = joined.groupBy("uri").agg(
+        F.count(F.lit(1)).alias("n_annotations"),
+        F.array_sort(F.collect_set("split_name")).alias("split_names"),
+        F.array_sort(F.collect_set("asset_id")).alias("asset_ids"),
+    )
+    return per_uri.where(F.size("split_names") >= 2).select("uri", "asset_ids", "split_names", "n_annotations")
