@@ -189,11 +189,22 @@ def _pack(root: str, out_dir: str, attempts: int):
     return run
 
 
-def pack_archives(manifest: DataFrame, root: str, out_dir: str, shards: int | None = None, attempts: int = ATTEMPTS) -> DataFrame:
+ENTRIES_PER_SHARD = 10_000
+
+
+def pack_archives(
+    manifest: DataFrame,
+    root: str,
+    out_dir: str,
+    shards: int | None = None,
+    attempts: int = ATTEMPTS,
+    entries_per_shard: int = ENTRIES_PER_SHARD,
+) -> DataFrame:
     """Pack the objects of ``manifest`` (entry_name, asset_id, uri) into ZIP shards.
 
     The manifest is repartitioned by entry-name hash into ``shards`` tasks
-    (default: the session's parallelism); each task writes at most one
+    (default: enough for about ``entries_per_shard`` entries each, and at
+    least the session's parallelism); each task writes at most one
     archive ``part-NNNNN.zip`` under ``out_dir``.  A failed entry is reported
     as ``missing`` and never gets a member, so the archives hold exactly
     the packed entries; no entries means no archive.  Returns one row per
@@ -202,6 +213,8 @@ def pack_archives(manifest: DataFrame, root: str, out_dir: str, shards: int | No
     """
     spark = manifest.sparkSession
     ship_package(spark)
-    shards = shards or max(1, spark.sparkContext.defaultParallelism)
+    if not shards:
+        n_entries = manifest.count()
+        shards = max(1, spark.sparkContext.defaultParallelism, -(-n_entries // max(1, entries_per_shard)))
     parts = manifest.select("entry_name", F.col("asset_id").cast("bigint"), "uri").repartition(shards, "entry_name")
     return parts.mapInArrow(_pack(root, out_dir, attempts), _ddl(_PACK_SCHEMA))
