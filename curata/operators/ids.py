@@ -48,6 +48,16 @@ def number_rows(df: DataFrame, order_by: list, start: int | Column = 0, id_col:
     return numbered.withColumn(id_col, (start_col + F.col("_off") + idx).cast("bigint")).drop("_mid", "_p", "_off")
 
 
+def assign_ids(df: DataFrame, start_id: int, order_by: list, id_col: str = "asset_id") -> DataFrame:
+    """Set ``id_col`` to ``start_id + 1, start_id + 2, ...`` in ``order_by`` order.
+
+    ``start_id`` is the last id in use (``column_max`` of the table, -1 for
+    an empty one); an existing ``id_col`` is replaced.  Ids are always BIGINT.
+    """
+    base = df.drop(id_col) if id_col in df.columns else df
+    return number_rows(base, order_by, start_id + 1, id_col)
+
+
 def check_ids(df: DataFrame, id_col: str) -> None:
     """Fail unless ``id_col`` is non-NULL and unique."""
     bad = df.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n")).where(F.col(id_col).isNull() | (F.col("_n") > 1))

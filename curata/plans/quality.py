@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from curata.functions.geometry import expected_member, geometry_matches, known_split, known_type, members_set
 from curata.functions.paths import leaf_types, parse_path, path_text
+from curata.operators.keys import duplicate_keys, has_duplicates
 from curata.operators.nulls import drop_null_fields, leaf_counts, null_flags, null_profile
 from curata.session import run_dir
 from curata.sources.tables import read_table, write_table
@@ -57,11 +58,7 @@ def column_null_check(spark: SparkSession, root: str, checked: dict | None = Non
 
 def duplicate_values(df: DataFrame, column: str) -> DataFrame:
     """Values of ``column`` (NULL included) held by two or more rows, with counts."""
-    return df.groupBy(column).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
-
-
-def has_duplicates(df: DataFrame, column: str) -> bool:
-    return not duplicate_values(df, column).isEmpty()
+    return duplicate_keys(df, [column])
 
 
 def key_uniqueness_report(spark: SparkSession, root: str, keys=KEY_CANDIDATES) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curata.operators.ids import check_ids, max_id_frame, number_rows
+from curata.operators.keys import dedup_by_key
 from curata.operators.links import follow_links
 from curata.session import run_dir
 from curata.sources.tables import read_table, write_table
@@ -19,20 +20,6 @@ def next_asset_id(spark: SparkSession, root: str) -> DataFrame:
     return max_id_frame(read_table(spark, root, "assets"), "asset_id")
 
 
-def dedup_by_key(df: DataFrame, keys: list[str], order_by: list | None = None) -> DataFrame:
-    """One whole row per key value (NULL keys form one group).
-
-    Without an order the survivor is any row of the group, chosen by an
-    aggregation with map-side combining, so a hot key never sits in one task.
-    With ``order_by`` the first row in that order survives; the top-1 filter
-    lets Spark cut each group to one row before the shuffle.
-    """
-    if not order_by:
-        return df.dropDuplicates(keys)
-    rn = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return df.withColumn("_rn", rn).where(F.col("_rn") == 1).drop("_rn")
-
-
 def dedup_annotations_by_id(spark: SparkSession, root: str) -> DataFrame:
     """One whole annotation row (without geometry) per annotation_id value."""
     ann = read_table(spark, root, "annotations").select(*ANNOTATION_COLUMNS)
@@ -118,6 +105,20 @@ def compact_asset_ids(spark: SparkSession, root: str, out: str | None = None) ->
 # --- class relabeling ----------------------------------------------------------
 
 
+def _lookup(source: DataFrame, source_key: str, value_col: str) -> DataFrame:
+    return (
+        source.where(F.col(source_key).isNotNull())
+        .groupBy(F.col(source_key).alias("_k"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.first(value_col).alias("_v"))
+    )
+
+
+def update_conflicts(target: DataFrame, source: DataFrame, target_key: str, source_key: str) -> DataFrame:
+    """Target key values that match several source rows (an update would be ambiguous)."""
+    counts = _lookup(source, source_key, source_key).where(F.col("_n") > 1)
+    return target.select(target_key).join(counts, F.col(target_key) == F.col("_k"), "left_semi").distinct()
+
+
 def update_from(
     target: DataFrame,
     source: DataFrame,
@@ -128,19 +129,17 @@ def update_from(
 ) -> DataFrame:
     """Where ``target[target_key] = source[source_key]``, set ``target[set_col]``
     to ``source[value_col]`` (a matched NULL overwrites).  Rows are never
-    added, dropped or multiplied; a target row matching several source rows
-    fails the job.
+    added, dropped or multiplied; NULL keys never match.  A target row
+    matching several source rows fails the job when it is evaluated; check
+    :func:`update_conflicts` first to fail before writing anything.
     """
-    src = source.where(F.col(source_key).isNotNull()).groupBy(F.col(source_key).alias("_k")).agg(
-        F.count(F.lit(1)).alias("_n"), F.first(value_col).alias("_v")
-    )
+    src = _lookup(source, source_key, value_col)
     joined = target.join(src, target[target_key] == F.col("_k"), "left")
-    matched = F.col("_n").isNotNull()
     guard = F.when(
         F.col("_n") > 1, F.raise_error(F.concat(F.lit("several update rows match key "), F.col("_k").cast("string")))
     )
-    value = F.when(matched, F.coalesce(guard, F.col("_v"))).otherwise(target[set_col])
-    return joined.select(*[value.cast(target.schema[c].dataType).alias(c) if c == set_col else target[c] for c in target.columns]), joined
+    value = F.when(F.col("_n").isNotNull(), F.coalesce(guard, F.col("_v"))).otherwise(target[set_col])
+    return joined.select(*[value.cast(target.schema[c].dataType).alias(c) if c == set_col else target[c] for c in target.columns])
 
 
 def apply_category_remap(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -152,9 +151,9 @@ def apply_category_remap(spark: SparkSession, root: str, out: str | None = None)
     """
     annotations = read_table(spark, root, "annotations")
     remap = read_table(spark, root, "category_remap")
-    updated, joined = update_from(annotations, remap, "category_id", "old_category_id", "category_id", "new_category_id")
-    if not joined.where(F.col("_n") > 1).select("_k").isEmpty():
+    if not update_conflicts(annotations, remap, "category_id", "old_category_id").isEmpty():
         raise ValueError("an annotation category_id matches several remap rows; nothing written")
+    updated = update_from(annotations, remap, "category_id", "old_category_id", "category_id", "new_category_id")
     out = out or run_dir(spark, "apply_category_remap")
     write_table(updated, out, "annotations")
     return read_table(spark, out, "annotations").select(*ANNOTATION_COLUMNS)
@@ -208,6 +207,7 @@ __all__ = [
     "remap_ids",
     "compact_asset_ids",
     "update_from",
+    "update_conflicts",
     "apply_category_remap",
     "resolve_category_remap_chains",
     "check_ids",
