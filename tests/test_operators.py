@@ -232,3 +232,91 @@ def test_json_lines_round_trip(spark):
     assert parsed[1]["ts"] == "2024-01-02 03:04:05" and parsed[1]["s"] is None and parsed[1]["v"] == [1.5, None]
     assert parsed[2]["ts"] == "2024-01-02 03:04:05.250000" and parsed[2]["name"] is None
     assert parsed[2]["s"] == {"a": None, "b": "x"} and parsed[2]["v"] == []
+
+
+# --- lookup updates and ids ---------------------------------------------------------------------
+
+
+def test_update_from_overwrites_matches_only(spark):
+    from curata.plans.rows import update_conflicts, update_from
+
+    target = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (3, "d"), (2, "e")], "k int, v string")
+    source = spark.createDataFrame([(1, "x"), (2, None), (None, "n"), (9, "p"), (9, "q")], "k int, v string")
+    got = sorted(update_from(target, source, "k", "k", "v", "v").collect(), key=lambda r: (r["k"] is None, r["k"] or 0, r["v"] or ""))
+    assert [(r["k"], r["v"]) for r in got] == [(1, "x"), (2, None), (2, None), (3, "d"), (None, "c")]
+    assert update_conflicts(target, source, "k", "k").count() == 0
+    clash = spark.createDataFrame([(9, "z")], "k int, v string")
+    assert [r["k"] for r in update_conflicts(clash, source, "k", "k").collect()] == [9]
+
+
+def test_assign_ids_continue_after_start(spark):
+    from curata.operators.ids import assign_ids, column_max
+
+    df = spark.createDataFrame([(5, "b"), (7, "a"), (None, "c")], "asset_id bigint, name string")
+    assert column_max(df, "asset_id") == 7
+    assert column_max(df.where("asset_id < 0"), "asset_id") == -1
+    out = assign_ids(df, column_max(df, "asset_id"), [F.col("name")]).collect()
+    assert sorted((r["name"], r["asset_id"]) for r in out) == [("a", 8), ("b", 9), ("c", 10)]
+
+
+# --- object store listing and packing ------------------------------------------------------------
+
+
+def _tiny_store(root):
+    # made-up objects for the test: an empty file, hidden and staging folders, nested keys
+    objects = {
+        "raw/a/img one.jpg": b"one",
+        "raw/a/b/deep.png": b"deep" * 300,
+        "raw/_staging/x.tmp": b"",
+        "raw/.cache/y": b"cached",
+        "raw2/other.bin": b"elsewhere",
+    }
+    for key, data in objects.items():
+        path = os.path.join(root, key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(data)
+    return objects
+
+
+def test_list_files_includes_hidden_and_empty(spark):
+    import tempfile
+
+    from curata.sources.store import list_files
+
+    root = tempfile.mkdtemp(prefix="tiny-store-")
+    objects = _tiny_store(root)
+    got = {r["file_path"]: r for r in list_files(spark, root, "s3a://raw/").collect()}
+    want = {f"s3a://{k}": v for k, v in objects.items() if k.startswith("raw/")}
+    assert set(got) == set(want)
+    for uri, data in want.items():
+        assert got[uri]["size_bytes"] == len(data) and got[uri]["file_name"] == uri.rsplit("/", 1)[1]
+    assert {r["file_path"] for r in list_files(spark, root, "s3a://raw/a/b").collect()} == {"s3a://raw/a/b/deep.png"}
+    assert list_files(spark, root, "s3a://nothing/").count() == 0
+
+
+def test_pack_archives_skips_missing_and_writes_nothing_for_no_entries(spark):
+    import tempfile
+    import zipfile
+
+    from curata.sources.media import pack_archives
+
+    root = tempfile.mkdtemp(prefix="tiny-store-")
+    objects = _tiny_store(root)
+    manifest = spark.createDataFrame(
+        [("one.jpg", 1, "s3a://raw/a/img one.jpg"), ("deep.png", 2, "s3a://raw/a/b/deep.png"),
+         ("empty.tmp", 3, "s3a://raw/_staging/x.tmp"), ("gone.jpg", 4, "s3a://raw/missing.jpg")],
+        "entry_name string, asset_id bigint, uri string",
+    )
+    out = tempfile.mkdtemp(prefix="tiny-zips-")
+    report = {r["entry_name"]: r for r in pack_archives(manifest, root, out, shards=2).collect()}
+    assert report["gone.jpg"]["status"] == "missing"
+    members = {}
+    for name in os.listdir(out):
+        with zipfile.ZipFile(os.path.join(out, name)) as zf:
+            for info in zf.infolist():
+                members[info.filename] = zf.read(info)
+    assert members == {"one.jpg": b"one", "deep.png": objects["raw/a/b/deep.png"], "empty.tmp": b""}
+    empty_out = tempfile.mkdtemp(prefix="tiny-zips-")
+    nothing = pack_archives(manifest.where("asset_id = 4"), root, empty_out, shards=2).collect()
+    assert [r["status"] for r in nothing] == ["missing"] and os.listdir(empty_out) == []
