@@ -189,7 +189,9 @@ def validate_batch(batch: DataFrame, assets: DataFrame) -> DataFrame:
         known_assets, F.col("asset_id") == F.col("_asset"), "left"
     )
     t, g = F.col("annotation_type"), F.col("geometry")
-    bad_geometry = g.isNull() | (known_type(t) & ~geometry_matches(t, g))
+    # a type that is not one of the five has no expected member, so its
+    # expected member counts as NULL
+    bad_geometry = g.isNull() | ~F.coalesce(geometry_matches(t, g), F.lit(False))
     reasons = F.array(
         F.when(bad_geometry, F.lit("bad_geometry")),
         F.when(~F.coalesce(known_split(F.col("split_name")), F.lit(False)), F.lit("bad_split")),

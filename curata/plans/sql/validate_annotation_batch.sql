@@ -16,7 +16,7 @@ t AS (
 )
 SELECT annotation_id, split_name, asset_id, annotation_type, category_id, category_ids,
        list_sort(list_filter([
-           CASE WHEN geometry IS NULL OR (expected IS NOT NULL AND present <> [expected]) THEN 'bad_geometry' END,
+           CASE WHEN geometry IS NULL OR expected IS NULL OR present <> [expected] THEN 'bad_geometry' END,
            CASE WHEN split_name IS NULL OR split_name NOT IN ('train', 'val', 'test', 'undef') THEN 'bad_split' END,
            CASE WHEN expected IS NULL THEN 'bad_type' END,
            CASE WHEN versions > 1 THEN 'id_conflict' END,

@@ -193,7 +193,7 @@ def snapshot_retention_stream(
 
 def _reasons(assets_known: str) -> Column:
     t, g = F.col("annotation_type"), F.col("geometry")
-    bad_geometry = g.isNull() | ~F.coalesce(geometry_matches(t, g), F.lit(True))
+    bad_geometry = g.isNull() | ~F.coalesce(geometry_matches(t, g), F.lit(False))
     reasons = F.array(
         F.when(bad_geometry, F.lit("bad_geometry")),
         F.when(~F.coalesce(known_split(F.col("split_name")), F.lit(False)), F.lit("bad_split")),
