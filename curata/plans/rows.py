@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -90,13 +89,15 @@ def compact_asset_ids(spark: SparkSession, root: str, out: str | None = None) ->
     """Renumber assets densely from 0 in the order of their ids, and carry the
     new ids into the annotations that refer to them.
 
-    Writes ``assets`` and ``annotations`` with new ids under ``out`` and
-    returns the mapping ``(old_asset_id, new_asset_id)``.
+    Writes the mapping ``(old_asset_id, new_asset_id)``, then ``assets`` and
+    ``annotations`` with new ids, under ``out``; returns the mapping.
     """
     assets = read_table(spark, root, "assets")
     annotations = read_table(spark, root, "annotations")
-    mapping = id_mapping(assets, "asset_id").persist(StorageLevel.MEMORY_AND_DISK)
     out = out or run_dir(spark, "compact_asset_ids")
+    map_path = f"{out.rstrip('/')}/asset_id_map.parquet"
+    id_mapping(assets, "asset_id").write.mode("overwrite").parquet(map_path)
+    mapping = spark.read.parquet(map_path)
     write_table(remap_ids(assets, mapping, "asset_id"), out, "assets")
     write_table(remap_ids(annotations, mapping, "asset_id"), out, "annotations")
     return mapping

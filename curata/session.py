@@ -93,3 +93,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new folder in the shared work folder and read it back.
+
+    Used for results whose inputs are cached or whose computation has side
+    effects, so the caller can release the cache and re-reading the result
+    never repeats the work.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
