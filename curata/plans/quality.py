@@ -16,7 +16,7 @@ from curata.functions.geometry import expected_member, geometry_matches, known_s
 from curata.functions.paths import leaf_types, parse_path, path_text
 from curata.operators.keys import duplicate_keys, has_duplicates
 from curata.operators.nulls import drop_null_fields, leaf_counts, null_flags, null_profile
-from curata.session import run_dir
+from curata.session import adaptive_cache, run_dir
 from curata.sources.tables import read_table, write_table
 
 # Columns whose NULLs the store checks, as table -> nested paths.
@@ -223,6 +223,7 @@ def validate_annotation_batch(spark: SparkSession, root: str, out: str | None =
     Returns one row per distinct input row (annotations columns without
     geometry, plus reasons), read back from the two written tables.
     """
+    adaptive_cache(spark)
     batch = read_table(spark, root, "annotations")
     validated = validate_batch(batch, read_table(spark, root, "assets")).persist(StorageLevel.MEMORY_AND_DISK)
     out = out or run_dir(spark, "validate_annotation_batch")

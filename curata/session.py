@@ -106,3 +106,18 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = run_dir(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+_CACHED_PLAN_KEY = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+
+def adaptive_cache(spark: SparkSession) -> None:
+    """Let adaptive execution coalesce the partitions of persisted frames.
+
+    Jobs that persist intermediate results (extractions, validated batches)
+    call this first.  Without it a persisted frame keeps every shuffle
+    partition, so small extracted tables are scanned as hundreds of tiny
+    tasks.  A value the session sets explicitly is left alone.
+    """
+    if spark.conf.get(_CACHED_PLAN_KEY, None) is None:
+        spark.conf.set(_CACHED_PLAN_KEY, "true")

@@ -21,7 +21,7 @@ from curata.functions.geometry import geometry_matches, known_split, known_type
 from curata.operators.ids import column_max, number_rows
 from curata.plans.snapshots import AS_OF, RETAIN_DAYS, RETAIN_LAST, retention_cutoff
 from curata.schemas import ANNOTATIONS, IMPORT_USER, MEDIA_OBJECTS, TABLE_SNAPSHOTS
-from curata.session import run_dir, ship_package, use_utc
+from curata.session import adaptive_cache, run_dir, ship_package, use_utc
 from curata.sources.tables import read_table, write_table
 
 ANNOTATION_COLUMNS = ("annotation_id", "split_name", "asset_id", "annotation_type", "category_id", "category_ids")
@@ -222,6 +222,7 @@ def ingest_annotations_stream(
     replayed batch overwrites itself.  Returns the accepted rows (without
     geometry).
     """
+    adaptive_cache(spark)
     known = assets.select(F.col("asset_id").alias("_asset")).where(F.col("_asset").isNotNull()).distinct()
     stream = read_stream(spark, source, ANNOTATIONS, glob, files_per_trigger).dropDuplicates()
     checked = stream.join(known, F.col("asset_id") == F.col("_asset"), "left").withColumn("reasons", _reasons("_asset")).drop("_asset")
