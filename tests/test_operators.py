@@ -320,3 +320,53 @@ def test_pack_archives_skips_missing_and_writes_nothing_for_no_entries(spark):
     empty_out = tempfile.mkdtemp(prefix="tiny-zips-")
     nothing = pack_archives(manifest.where("asset_id = 4"), root, empty_out, shards=2).collect()
     assert [r["status"] for r in nothing] == ["missing"] and os.listdir(empty_out) == []
+
+
+# --- laws -------------------------------------------------------------------------------------------
+
+
+def test_pages_add_up_to_the_sorted_table(spark):
+    from curata.plans.rows import paginate
+
+    rnd = random.Random(11)
+    rows = [(rnd.choice([None, 1, 2, 3]), rnd.choice([None, "a", "b"]), i) for i in range(57)]
+    df = spark.createDataFrame(rows, "k int, s string, i int")
+    order = [F.asc_nulls_first("k"), F.asc_nulls_first("i")]
+    pages = [paginate(df, p, 10, order).collect() for p in range(1, 8)]
+    flat = [r for page in pages for r in page]
+    assert [r["row_number"] for r in flat] == list(range(1, 58))
+    want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[2]))
+    assert [(r["k"], r["s"], r["i"]) for r in flat] == want
+    with pytest.raises(ValueError):
+        paginate(df, 0, 10, order)
+
+
+def test_merging_an_unchanged_source_changes_nothing(spark):
+    from curata.operators.versions import merge_versions
+
+    base = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "id int, v string")
+    target = spark.createDataFrame([(1, "a"), (2, "x"), (4, "d")], "id int, v string")
+    out = {r["id"]: (r["present"], r["v"], r["status"]) for r in merge_versions(base, base, target, "id").collect()}
+    assert out == {1: (True, "a", "kept"), 2: (True, "x", "kept"), 3: (False, None, "kept"), 4: (True, "d", "kept")}
+    with pytest.raises(ValueError):
+        merge_versions(base, base, base.unionByName(base), "id")
+
+
+def test_dedup_by_key_is_idempotent(spark):
+    from curata.operators.keys import dedup_by_key
+
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (None, "d"), (2, "e")], "k int, v string")
+    once = dedup_by_key(df, ["k"], [F.desc("v")])
+    assert sorted((r["k"] is None, r["v"]) for r in once.collect()) == [(False, "b"), (False, "e"), (True, "d")]
+    twice = dedup_by_key(once, ["k"], [F.desc("v")])
+    assert sorted(map(tuple, twice.collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
+
+
+@pytest.mark.parametrize("parts", [2, 5])
+def test_ids_do_not_depend_on_partitioning(spark, parts, many_partitions):
+    rnd = random.Random(5)
+    keys = rnd.sample(range(10_000), 400)
+    df = spark.createDataFrame([(k,) for k in keys], "k int")
+    one = {r["k"]: r["rid"] for r in number_rows(df.repartition(1), [F.col("k")], 0, "rid").collect()}
+    many = {r["k"]: r["rid"] for r in number_rows(df.repartition(parts), [F.col("k")], 0, "rid").collect()}
+    assert one == many == {k: i for i, k in enumerate(sorted(keys))}
