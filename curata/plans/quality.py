@@ -12,9 +12,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.functions.geometry import expected_member, geometry_matches, known_split, known_type, members_set
+from curata.functions.geometry import geometry_matches, known_split, known_type, members_set
 from curata.functions.paths import leaf_types, parse_path, path_text
-from curata.operators.keys import duplicate_keys, has_duplicates
+from curata.operators.keys import duplicate_keys
 from curata.operators.nulls import drop_null_fields, leaf_counts, null_flags, null_profile
 from curata.session import adaptive_cache, run_dir
 from curata.sources.tables import read_table, write_table
@@ -243,20 +243,6 @@ def validation_counts(validated: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "expected_member",
-    "column_null_check",
-    "key_uniqueness_report",
-    "duplicate_annotation_ids",
-    "null_leaf_profile",
-    "null_profile_per_annotation_type",
-    "drop_all_null_fields",
-    "geometry_consistency_check",
-    "dangling_annotation_references",
-    "validate_batch",
-    "validate_annotation_batch",
-]
-
 
 def geometry_value_check(spark: SparkSession, root: str) -> DataFrame:
     """Annotation rows whose geometry values cannot be drawn, with every problem found.

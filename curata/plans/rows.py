@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curata.operators.ids import check_ids, max_id_frame, number_rows
+from curata.operators.ids import max_id_frame, number_rows
 from curata.operators.keys import dedup_by_key
 from curata.operators.links import follow_links
 from curata.session import run_dir
@@ -193,23 +193,3 @@ def resolve_category_remap_chains(spark: SparkSession, root: str) -> DataFrame:
         F.col("hops").cast("int").alias("hops"),
         "status",
     )
-
-
-__all__ = [
-    "Column",
-    "next_asset_id",
-    "dedup_by_key",
-    "dedup_annotations_by_id",
-    "dedup_assets_by_uri",
-    "paginate",
-    "paginate_assets",
-    "paginate_annotations",
-    "id_mapping",
-    "remap_ids",
-    "compact_asset_ids",
-    "update_from",
-    "update_conflicts",
-    "apply_category_remap",
-    "resolve_category_remap_chains",
-    "check_ids",
-]
