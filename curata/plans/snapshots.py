@@ -36,8 +36,8 @@ def utc_instant(moment: dt.datetime):
     return F.timestamp_micros(F.lit(micros))
 
 
-def newest_first() -> list:
-    return [F.desc("committed_at"), F.desc("snapshot_id")]
+def newest_first(ts: str = "committed_at", tiebreak: str = "snapshot_id") -> list:
+    return [F.desc(ts), F.desc(tiebreak)]
 
 
 def expire_versions(
@@ -46,18 +46,25 @@ def expire_versions(
     retain_days: int = RETAIN_DAYS,
     retain_last: int = RETAIN_LAST,
     keys=GROUP,
+    ts: str = "committed_at",
+    tiebreak: str = "snapshot_id",
+    id_col: str = "snapshot_id",
 ) -> DataFrame:
-    """Add ``expired`` to each snapshot row.
-
-    The newest ``retain_last`` per group are found with a ranked top-k filter,
-    which Spark evaluates as a per-task group limit before the shuffle, so a
-    group with millions of commits sends only ``retain_last`` rows per task.
+    """Add ``expired`` to each version row.
+
+    A version expires when ``ts`` is before the cutoff (04:00 UTC,
+    ``retain_days`` days before ``as_of``) and it is not among the newest
+    ``retain_last`` of its ``keys`` group (newest by ``ts``, then the larger
+    ``tiebreak``).  The newest versions are found with a ranked top-k
+    filter, which Spark evaluates as a per-task group limit before the
+    shuffle, so a group with millions of versions sends only
+    ``retain_last`` rows per task.  ``id_col`` must identify a version.
     """
     cutoff = retention_cutoff(as_of, retain_days)
-    rn = F.row_number().over(Window.partitionBy(*keys).orderBy(*newest_first()))
-    kept = history.withColumn("_rn", rn).where(F.col("_rn") <= retain_last).select(F.col("snapshot_id").alias("_kept"))
-    flagged = history.join(kept, F.col("snapshot_id") == F.col("_kept"), "left")
-    old = F.col("committed_at") < utc_instant(cutoff)
+    rn = F.row_number().over(Window.partitionBy(*keys).orderBy(*newest_first(ts, tiebreak)))
+    kept = history.withColumn("_rn", rn).where(F.col("_rn") <= retain_last).select(F.col(id_col).alias("_kept"))
+    flagged = history.join(kept, F.col(id_col) == F.col("_kept"), "left")
+    old = F.col(ts) < utc_instant(cutoff)
     return flagged.withColumn("expired", old & F.col("_kept").isNull()).drop("_kept")
 
 

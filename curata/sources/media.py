@@ -57,7 +57,7 @@ def read_object(fs, path: str, sink, attempts: int = ATTEMPTS, chunk: int = CHUN
 
 
 def _ddl(schema: pa.Schema) -> str:
-    names = {pa.string(): "string", pa.int64(): "bigint", pa.int32(): "int"}
+    names = {pa.string(): "string", pa.int64(): "bigint", pa.int32(): "int", pa.binary(): "binary"}
     return ", ".join(f"{f.name} {names[f.type]}" for f in schema)
 
 
@@ -66,41 +66,53 @@ _FETCH_SCHEMA = pa.schema(
 )
 
 
-def _fetch(root: str, attempts: int):
+_CONTENT_SCHEMA = _FETCH_SCHEMA.append(pa.field("content", pa.binary()))
+
+
+def _fetch(root: str, attempts: int, with_content: bool):
+    schema = _CONTENT_SCHEMA if with_content else _FETCH_SCHEMA
+
     def run(batches):
         fs, base = open_store(root)
         for batch in batches:
-            out = {k: [] for k in _FETCH_SCHEMA.names}
+            out = {k: [] for k in schema.names}
             for uri in batch.column("uri").to_pylist():
                 sha = hashlib.sha256()
                 crc = [0]
+                parts = []
 
-                def sink(data, sha=sha, crc=crc):
+                def sink(data, sha=sha, crc=crc, parts=parts):
                     sha.update(data)
                     crc[0] = zlib.crc32(data, crc[0])
+                    if with_content:
+                        parts.append(data)
 
                 try:
                     size, used = read_object(fs, uri_to_path(base, uri), sink, attempts)
-                    row = (uri, "ok", size, sha.hexdigest(), crc[0], used, None)
+                    row = (uri, "ok", size, sha.hexdigest(), crc[0], used, None, b"".join(parts))
                 except FileNotFoundError as exc:
-                    row = (uri, "failed", None, None, None, 1, f"not found: {exc}" or "not found")
+                    row = (uri, "failed", None, None, None, 1, f"not found: {exc}", None)
                 except Exception as exc:
-                    row = (uri, "failed", None, None, None, attempts, f"{type(exc).__name__}: {exc}")
-                for k, v in zip(_FETCH_SCHEMA.names, row):
+                    row = (uri, "failed", None, None, None, attempts, f"{type(exc).__name__}: {exc}", None)
+                for k, v in zip(schema.names, row):
                     out[k].append(v)
-            yield pa.RecordBatch.from_pydict(out, schema=_FETCH_SCHEMA)
+            yield pa.RecordBatch.from_pydict(out, schema=schema)
 
     return run
 
 
-def fetch_blobs(uris: DataFrame, root: str, attempts: int = ATTEMPTS) -> DataFrame:
+def fetch_blobs(uris: DataFrame, root: str, attempts: int = ATTEMPTS, with_content: bool = False) -> DataFrame:
     """Read every object named in ``uris.uri``; one row per URI.
 
     Columns: uri, status (``ok``/``failed``), size_bytes, sha256 (lower-case
-    hex), crc32, attempts, error.  Only digests leave the tasks.
+    hex), crc32, attempts, error, and with ``with_content`` the bytes
+    themselves.  By default only digests leave the tasks; ask for the bytes
+    only for objects small enough to travel in a row (a binary value holds
+    at most 2 GB) and prefer :func:`pack_archives`, which never moves them.
     """
     ship_package(uris.sparkSession)
-    return uris.select("uri").mapInArrow(_fetch(root, attempts), _ddl(_FETCH_SCHEMA))
+    schema = _CONTENT_SCHEMA if with_content else _FETCH_SCHEMA
+    return uris.select("uri").mapInArrow(_fetch(root, attempts, with_content), _ddl(schema))
 
 
 _PACK_SCHEMA = pa.schema(

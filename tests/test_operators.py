@@ -370,3 +370,21 @@ def test_ids_do_not_depend_on_partitioning(spark, parts, many_partitions):
     one = {r["k"]: r["rid"] for r in number_rows(df.repartition(1), [F.col("k")], 0, "rid").collect()}
     many = {r["k"]: r["rid"] for r in number_rows(df.repartition(parts), [F.col("k")], 0, "rid").collect()}
     assert one == many == {k: i for i, k in enumerate(sorted(keys))}
+
+
+def test_fetch_blobs_reports_digests_and_optional_bytes(spark):
+    import hashlib
+    import tempfile
+
+    from curata.sources.media import fetch_blobs
+
+    root = tempfile.mkdtemp(prefix="tiny-store-")
+    objects = _tiny_store(root)
+    uris = spark.createDataFrame([("s3a://raw/a/img one.jpg",), ("s3a://raw/_staging/x.tmp",), ("s3a://raw/none",)], "uri string")
+    got = {r["uri"]: r for r in fetch_blobs(uris, root, with_content=True).collect()}
+    assert got["s3a://raw/a/img one.jpg"]["content"] == b"one"
+    assert got["s3a://raw/a/img one.jpg"]["sha256"] == hashlib.sha256(b"one").hexdigest()
+    assert got["s3a://raw/_staging/x.tmp"]["status"] == "ok" and got["s3a://raw/_staging/x.tmp"]["size_bytes"] == 0
+    assert got["s3a://raw/none"]["status"] == "failed" and got["s3a://raw/none"]["error"]
+    assert "content" not in fetch_blobs(uris, root).columns
+    assert objects
