@@ -238,3 +238,13 @@ def test_per_dataset_export_prunes_per_dataset(spark, monkeypatch, fallback):
         for p in seen_keys - non_null:
             assert any(q.startswith(p + ".") for q in non_null), (key, p)
     assert set(written) <= set(report)
+
+
+def test_propagation_dry_run_equals_the_written_result(spark):
+    from curata.plans import branches
+
+    from .compare import spark_rows
+
+    _, dry = spark_rows(branches.propagate_branch_to_all(spark, data_dir("sf0.01"), dry_run=True))
+    _, written = spark_rows(branches.propagate_branch_to_all(spark, data_dir("sf0.01")))
+    assert dry == written
