@@ -87,3 +87,32 @@ def sample_annotations_per_split(spark: SparkSession, root: str) -> DataFrame:
     """A one-percent random sample of annotation rows, stratified by split label."""
     ann = read_table(spark, root, "annotations").drop("geometry")
     return sample_rows(ann)
+
+
+OUTLIER_QUANTILE = 0.99
+
+
+def annotation_density_outliers(spark: SparkSession, root: str, quantile: float = OUTLIER_QUANTILE) -> DataFrame:
+    """Assets carrying far more annotations than is usual in their dataset.
+
+    Per dataset name, the ``quantile`` (default 0.99) of annotation rows per
+    asset is estimated with a mergeable quantile sketch built per dataset, so
+    a dataset holding a quarter of all assets is summarized without sorting
+    its counts in one task.  An asset is an outlier when its count exceeds
+    its dataset's threshold.  Output: data_name, asset_id, n_annotations,
+    dataset_median, dataset_threshold.
+    """
+    ann = read_table(spark, root, "annotations").select("asset_id").where(F.col("asset_id").isNotNull())
+    per_asset = ann.groupBy("asset_id").agg(F.count(F.lit(1)).alias("n_annotations"))
+    names = (
+        read_table(spark, root, "assets")
+        .select("asset_id", "data_name")
+        .where(F.col("asset_id").isNotNull() & F.col("data_name").isNotNull())
+        .distinct()
+    )
+    counted = per_asset.join(names, "asset_id")
+    thresholds = counted.groupBy("data_name").agg(
+        F.percentile_approx("n_annotations", [0.5, quantile], QUANTILE_ACCURACY).alias("_q")
+    ).select("data_name", F.col("_q")[0].alias("dataset_median"), F.col("_q")[1].alias("dataset_threshold"))
+    flagged = counted.join(thresholds, "data_name").where(F.col("n_annotations") > F.col("dataset_threshold"))
+    return flagged.select("data_name", "asset_id", "n_annotations", "dataset_median", "dataset_threshold")

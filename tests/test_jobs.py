@@ -248,3 +248,26 @@ def test_propagation_dry_run_equals_the_written_result(spark):
     _, dry = spark_rows(branches.propagate_branch_to_all(spark, data_dir("sf0.01"), dry_run=True))
     _, written = spark_rows(branches.propagate_branch_to_all(spark, data_dir("sf0.01")))
     assert dry == written
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_density_outliers_follow_their_thresholds(spark, folder):
+    out = sketches.annotation_density_outliers(spark, data_dir(folder)).collect()
+    con = duck_for(data_dir(folder))
+    counts = con.execute(
+        """
+        WITH c AS (SELECT asset_id, count(*) AS n FROM annotations WHERE asset_id IS NOT NULL GROUP BY 1),
+        d AS (SELECT DISTINCT asset_id, data_name FROM assets WHERE asset_id IS NOT NULL AND data_name IS NOT NULL)
+        SELECT d.data_name, c.asset_id, c.n FROM c JOIN d USING (asset_id)
+        """
+    ).fetchall()
+    by_dataset = {}
+    for name, asset, n in counts:
+        by_dataset.setdefault(name, []).append((asset, n))
+    thresholds = {r["data_name"]: r["dataset_threshold"] for r in out}
+    for name, threshold in thresholds.items():
+        values = sorted(n for _, n in by_dataset[name])
+        ranks = [i + 1 for i, v in enumerate(values) if v == threshold]
+        assert ranks and min(abs(r - 0.99 * len(values)) for r in ranks) <= 0.01 * len(values) + 1
+        want = {a for a, n in by_dataset[name] if n > threshold}
+        assert want == {r["asset_id"] for r in out if r["data_name"] == name}

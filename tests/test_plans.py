@@ -26,6 +26,7 @@ LAZY_JOBS = [
     quality.dangling_annotation_references, quality.geometry_value_check,
     sketches.approx_distinct_annotation_ids, sketches.approx_distinct_assets_per_category,
     sketches.approx_annotations_per_asset_quantiles, sketches.sample_annotations_per_split,
+    sketches.annotation_density_outliers, catalog.split_leakage_by_uri,
     rows.next_asset_id, rows.dedup_annotations_by_id, rows.dedup_assets_by_uri, rows.paginate_assets,
     rows.paginate_annotations, imports.import_activity_by_user, imports.imports_per_organization,
     imports.latest_import_per_dataset, imports.import_log_anomalies, imports.dedup_import_log,
