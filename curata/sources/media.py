@@ -15,6 +15,7 @@ Bytes are never shuffled: only manifest rows move between tasks.
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 
 import pyarrow as pa
@@ -131,10 +132,9 @@ _PACK_SCHEMA = pa.schema(
 
 
 def safe_entry_name(name: str) -> str:
-    """A flat entry name: no path separators, no ``..``."""
-    name = name.replace("/", "_").replace("\\", "_")
-    while ".." in name:
-        name = name.replace("..", "_.")
+    """A flat entry name: no path separators, no ``..`` (same rule as
+    :func:`curata.functions.uris.flat_name`, applied again before writing)."""
+    name = re.sub(r"\.(?=\.)", "_", re.sub(r"[/\\]", "_", name))
     return name or "_"
 
 

@@ -388,3 +388,24 @@ def test_fetch_blobs_reports_digests_and_optional_bytes(spark):
     assert got["s3a://raw/none"]["status"] == "failed" and got["s3a://raw/none"]["error"]
     assert "content" not in fetch_blobs(uris, root).columns
     assert objects
+
+
+def test_entry_names_are_flat_and_unique(spark):
+    from curata.plans.media import manifest
+    from curata.sources.media import safe_entry_name
+
+    # made-up asset rows with awkward file names
+    rows = [
+        (1, "a/b.png", "s3a://bk/x/1.jpg"),
+        (2, "a_b.png", "s3a://bk/x/2.jpg"),
+        (3, "..hidden", "s3a://bk/x/3"),
+        (4, "c...d.png", "s3a://bk/x/4.JPG"),
+        (5, "plain", "s3a://bk/x/5.tar.gz"),
+        (6, "plain", "s3a://bk/y/6.gz"),
+    ]
+    df = spark.createDataFrame(rows, "asset_id bigint, filename string, uri string")
+    names = {r["asset_id"]: r["entry_name"] for r in manifest(df).collect()}
+    assert names == {1: "a_b.jpg", 2: "a_b_2.jpg", 3: ".", 4: "c__.d.JPG", 5: "plain.gz", 6: "plain_6.gz"}
+    assert all("/" not in n and ".." not in n for n in names.values())
+    assert len(set(names.values())) == len(names)
+    assert all(safe_entry_name(n) == n for n in names.values())
