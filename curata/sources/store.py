@@ -113,6 +113,8 @@ def list_files(spark: SparkSession, root: str, prefix: str, max_depth: int = 64)
         frontier = level.where(F.col("is_dir")).select(F.col("path").alias("dir"))
         if frontier.isEmpty():
             break
+    else:
+        raise ValueError(f"the store under {root} is deeper than {max_depth} folder levels; raise max_depth")
     files = found[0]
     for f in found[1:]:
         files = files.unionByName(f)

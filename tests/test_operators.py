@@ -409,3 +409,15 @@ def test_entry_names_are_flat_and_unique(spark):
     assert all("/" not in n and ".." not in n for n in names.values())
     assert len(set(names.values())) == len(names)
     assert all(safe_entry_name(n) == n for n in names.values())
+
+
+def test_list_files_refuses_to_stop_early(spark):
+    import tempfile
+
+    from curata.sources.store import list_files
+
+    root = tempfile.mkdtemp(prefix="tiny-store-")
+    _tiny_store(root)
+    assert list_files(spark, root, "s3a://raw/", max_depth=3).count() == 4
+    with pytest.raises(ValueError, match="deeper"):
+        list_files(spark, root, "s3a://raw/", max_depth=2)
