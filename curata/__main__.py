@@ -1,10 +1,12 @@
 """Run one job from the command line.
 
-    python -m curata <job> <table root> [--store STORE_ROOT] [--out PATH]
-                     [--format parquet|json] [--show N] [--conf KEY=VALUE ...]
+    python -m curata <job> <table root> [--store STORE_ROOT] [--prefix URI_PREFIX]
+                     [--state FOLDER] [--out PATH] [--format parquet|json]
+                     [--show N] [--conf KEY=VALUE ...]
 
 The job's result is written to ``--out`` (Parquet by default) or shown.
-Jobs that read media take ``--store``, the root of the object store.
+Jobs that read media take ``--store``, the root of the object store; the
+registration jobs append to the assets table under the table root.
 """
 
 from __future__ import annotations
@@ -60,12 +62,18 @@ STORE_JOBS = {
     for f in (media.fetch_media_objects, media.pack_media_archives, media.export_annotation_subset_with_media)
 }
 
+# Jobs over the store alone or that register its objects in the assets table
+# under the root: called with the store root, the root and --prefix.
+REGISTER_JOBS = ("list_stored_media", "ingest_asset_batch", "replay_asset_batches")
+
 
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="curata", description="Run one curata job.")
-    parser.add_argument("job", choices=sorted(set(TABLE_JOBS) | set(STORE_JOBS)))
+    parser.add_argument("job", choices=sorted(set(TABLE_JOBS) | set(STORE_JOBS) | set(REGISTER_JOBS)))
     parser.add_argument("root", help="folder holding <table>.parquet")
     parser.add_argument("--store", help="object store root, for jobs that read media")
+    parser.add_argument("--prefix", default=media.RAW_PREFIX, help="object uri prefix for listing and registration")
+    parser.add_argument("--state", help="progress folder of replay_asset_batches (reuse it to resume)")
     parser.add_argument("--out", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
@@ -78,10 +86,18 @@ def main(argv=None) -> int:
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
 
+    if (args.job in STORE_JOBS or args.job in REGISTER_JOBS) and not args.store:
+        parser.error(f"{args.job} needs --store")
     if args.job in STORE_JOBS:
-        if not args.store:
-            parser.error(f"{args.job} needs --store")
         result = STORE_JOBS[args.job](spark, args.store, args.root)
+    elif args.job == "list_stored_media":
+        result = media.list_stored_media(spark, args.store, args.prefix)
+    elif args.job == "ingest_asset_batch":
+        result = media.ingest_asset_batch(spark, args.store, args.root, args.prefix)
+    elif args.job == "replay_asset_batches":
+        if not args.state:
+            parser.error("replay_asset_batches needs --state")
+        result = media.replay_asset_batches(spark, args.store, args.root, args.state, args.prefix)
     else:
         result = TABLE_JOBS[args.job](spark, args.root)
 

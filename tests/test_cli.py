@@ -16,3 +16,13 @@ def test_cli_writes_a_job_result(spark):
 
 def test_cli_knows_every_job():
     assert "export_annotation_subset" in TABLE_JOBS and "pack_media_archives" in STORE_JOBS
+
+
+def test_cli_lists_a_store(spark):
+    from .test_operators import _tiny_store
+
+    store = tempfile.mkdtemp(prefix="cli-store-")
+    _tiny_store(store)
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "listing")
+    assert main(["list_stored_media", "unused", "--store", store, "--prefix", "s3a://raw/", "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 4
