@@ -82,3 +82,9 @@ def test_numbering_spreads_rows_over_tasks(spark, many_partitions):
     per_task = numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert len(per_task) > 1 and max(r["count"] for r in per_task) < 5000
     assert sorted(r["rid"] for r in numbered.collect()) == list(range(5000))
+
+
+@pytest.mark.parametrize("job", LAZY_JOBS, ids=lambda f: f.__name__)
+def test_no_cross_joins(spark, job):
+    text = plan_text(job(spark, data_dir("sf0.001")))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
