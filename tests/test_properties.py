@@ -46,3 +46,34 @@ def test_three_way_on_random_versions(spark, triples):
     for r in got:
         merged = None if r["_merged"] is None else (r["_merged"]["a"], r["_merged"]["b"])
         assert (r["status"], merged) == want[r["id"]]
+
+
+leaf_value = st.one_of(st.none(), st.integers(-3, 3))
+nested_row = st.tuples(
+    leaf_value,
+    st.one_of(st.none(), st.tuples(leaf_value, st.one_of(st.none(), st.tuples(leaf_value, leaf_value)))),
+)
+
+
+@FEW
+@given(st.lists(nested_row, max_size=8))
+def test_drop_null_fields_on_random_rows(spark, rows):
+    from curata.functions.paths import leaf_paths
+    from curata.operators.nulls import drop_null_fields
+
+    schema = "a int, s struct<b: int, t: struct<c: int, d: int>>"
+    df = spark.createDataFrame(rows, schema)
+
+    def values(row):
+        a, s = row
+        yield ("a",), a
+        yield ("s", "b"), None if s is None else s[0]
+        t = None if s is None else s[1]
+        yield ("s", "t", "c"), None if t is None else t[0]
+        yield ("s", "t", "d"), None if t is None else t[1]
+
+    seen = {p for r in rows for p, v in values(r) if v is not None}
+    want = set(leaf_paths(df.schema)) if not rows else seen
+    pruned = drop_null_fields(df)
+    assert set(leaf_paths(pruned.schema)) == want
+    assert pruned.count() == len(rows)
