@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curata.operators.grouping import group_collect
-from curata.session import run_dir, use_utc
+from curata.functions.times import utc_month_start
+from curata.session import run_dir
 from curata.sources.tables import read_table, write_table
 
 
@@ -175,9 +176,8 @@ def dataset_catalog_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def assets_captured_per_month(spark: SparkSession, root: str) -> DataFrame:
     """Assets per dataset name, source type and UTC capture month."""
-    use_utc(spark)
     assets = read_table(spark, root, "assets").where(F.col("asset_id").isNotNull())
-    month = F.date_trunc("month", F.col("timestamp")).alias("month")
+    month = utc_month_start(F.col("timestamp")).alias("month")
     return assets.groupBy("data_name", "source_type", month).agg(
         F.countDistinct("asset_id").alias("n_assets"),
         F.countDistinct("uri").alias("n_uris"),

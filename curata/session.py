@@ -1,4 +1,4 @@
-"""Session-level helpers: UTC time, the shared work folder and lineage cuts."""
+"""Session-level helpers: the shared work folder, lineage cuts and shipping the package."""
 
 from __future__ import annotations
 
@@ -11,12 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def use_utc(spark: SparkSession) -> None:
-    """All jobs read and write times as UTC."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 

@@ -21,7 +21,8 @@ from curata.functions.geometry import geometry_matches, known_split, known_type
 from curata.operators.ids import column_max, number_rows
 from curata.plans.snapshots import AS_OF, RETAIN_DAYS, RETAIN_LAST, retention_cutoff
 from curata.schemas import ANNOTATIONS, IMPORT_USER, MEDIA_OBJECTS, TABLE_SNAPSHOTS
-from curata.session import adaptive_cache, run_dir, ship_package, use_utc
+from curata.functions.times import utc_date
+from curata.session import adaptive_cache, run_dir, ship_package
 from curata.sources.tables import read_table, write_table
 
 ANNOTATION_COLUMNS = ("annotation_id", "split_name", "asset_id", "annotation_type", "category_id", "category_ids")
@@ -98,10 +99,9 @@ def imports_per_day_stream(spark: SparkSession, source: str, out: str, glob: str
     No row is dropped for lateness: state is one entry per (dataset, day,
     user), which grows with days and users, not with rows.
     """
-    use_utc(spark)
     path = f"{out}/groups"
     stream = read_stream(spark, source, IMPORT_USER, glob, files_per_trigger)
-    day = F.to_date(F.col("import_time")).alias("day")
+    day = utc_date(F.col("import_time")).alias("day")
     counts = stream.groupBy("dataset_name", day, "username").agg(F.count(F.lit(1)).alias("n"))
     _run(
         counts.writeStream.outputMode("update")

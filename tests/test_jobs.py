@@ -271,3 +271,32 @@ def test_density_outliers_follow_their_thresholds(spark, folder):
         assert ranks and min(abs(r - 0.99 * len(values)) for r in ranks) <= 0.01 * len(values) + 1
         want = {a for a, n in by_dataset[name] if n > threshold}
         assert want == {r["asset_id"] for r in out if r["data_name"] == name}
+
+
+@pytest.fixture
+def new_york_session(spark):
+    """Run in a session whose time zone is not UTC."""
+    key = "spark.sql.session.timeZone"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "America/New_York")
+    yield
+    spark.conf.set(key, old)
+
+
+def test_calendar_jobs_use_utc_whatever_the_session_zone(spark, new_york_session):
+    from curata.plans import catalog, snapshots
+    from curata.plans.sqlgen import sql_file
+
+    from .compare import assert_same
+
+    con = duck_for(data_dir("sf0.01"))
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
+    assert_same(catalog.assets_captured_per_month(spark, data_dir("sf0.01")), con, sql_file("assets_captured_per_month"))
+    assert_same(snapshots.expire_table_snapshots(spark, data_dir("sf0.01")), con, sql_file("expire_table_snapshots"))
+    assert_same(streams.stream_imports_per_day(spark, data_dir("sf0.01")), con, sql_file("stream_imports_per_day"))
+    lines = [json.loads(r["line"]) for r in tables.export_json_lines(spark, data_dir("sf0.01")).collect() if r["table_name"] == "dataset_info"]
+    want = {t for (t,) in con.execute(
+        "SELECT strftime(timezone('UTC', date_created), '%Y-%m-%d %H:%M:%S') FROM dataset_info WHERE date_created IS NOT NULL").fetchall()}
+    got = {o["date_created"][:19] for o in lines if o["date_created"] is not None}
+    assert got == want
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
