@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import bpe, exact_dedup, language_id, packing, token_counts
+from curata.llm import bpe, exact_dedup, language_id, near_dedup, packing, token_counts
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -46,3 +46,8 @@ def encode_documents(spark: SparkSession, root: str, tokenizers: str | None = No
     """Digests of every document's token ids and of the text decoded from them."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     return bpe.round_trip_digests(docs, _tokenizer("word_bpe_49k.json", tokenizers))
+
+
+def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents that share four fifths of their two-word shingles."""
+    return near_dedup.group_near_duplicates(_table(spark, root, "documents"), size=2)
