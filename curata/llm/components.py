@@ -15,8 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     that label's own label, so long chains shorten fast.  Labels are summed up
     before they move, which keeps nodes with very many neighbours cheap.
     """
-    both = edges.select(F.col("a").alias("node"), F.col("b").alias("to")).union(edges.select("b", "a")).distinct()
-    both = materialize(both, "edges")
+    edges = materialize(edges.select("a", "b"), "edges")
+    both = edges.select(F.col("a").alias("node"), F.col("b").alias("to")).union(edges.select("b", "a"))
     labels = both.groupBy("node").agg(F.min("to").alias("least")).select("node", F.least("node", "least").alias("component"))
     labels = materialize(labels, "labels")
     while True:

@@ -101,18 +101,25 @@ def _mixture(likelihood: np.ndarray, starts: np.ndarray, active: np.ndarray, rou
     return weights, np.add.reduceat(np.log(parts), starts, dtype=np.float64)
 
 
-def infer_mixtures(texts: list[str], model: np.ndarray, rounds: int = 8) -> np.ndarray:
-    """Language proportions of each text; a row of zeros for a text without letters."""
-    found = np.zeros((len(texts), len(model)))
+def infer_mixtures(texts: list[str], model: np.ndarray, rounds: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    """Language proportions of each text and how well they fit it.
+
+    The fit is the mean log-likelihood of a trigram in its word's best language, above that of
+    a random trigram.  A text without letters has zeros.
+    """
+    found, fit = np.zeros((len(texts), len(model))), np.zeros(len(texts))
     grams, starts, first_words = _trigrams([t.lower() for t in texts])
     n_words = np.diff(np.append(first_words, len(starts)))
     worded = np.flatnonzero(n_words)
     if not len(worded) or not len(model):
-        return found
+        return found, fit
     scores = np.stack([np.add.reduceat(row[grams], starts) for row in model], axis=1)
-    scores -= scores.max(axis=1, keepdims=True)
+    best = scores.max(axis=1, keepdims=True)
+    scores -= best
     likelihood = np.exp(np.maximum(scores, -WORD_EVIDENCE))
     begins, sizes = first_words[worded], n_words[worded]
+    in_words = np.diff(np.append(starts, len(grams)))
+    fit[worded] = np.add.reduceat(best[:, 0], begins, dtype=np.float64) / np.add.reduceat(in_words, begins) + np.log(BUCKETS)
     penalty = 1.0 + 0.5 * np.log(sizes)
     alone = np.add.reduceat(np.log(likelihood), begins, axis=0, dtype=np.float64)
     weights = np.eye(len(model))[alone.argmax(axis=1)]
@@ -123,44 +130,45 @@ def infer_mixtures(texts: list[str], model: np.ndarray, rounds: int = 8) -> np.n
     while len(left):
         words = np.repeat(begins[left] - np.append(0, np.cumsum(sizes[left])[:-1]), sizes[left]) + np.arange(sizes[left].sum())
         there = np.append(0, np.cumsum(sizes[left])[:-1])
-        new, fit = _mixture(likelihood[words], there, active, rounds)
+        new, reached = _mixture(likelihood[words], there, active, rounds)
         if now is None:  # all languages fit at least as well as any set: one language may already do
-            better = alone[left].max(axis=1) < fit - penalty[left]
+            better = alone[left].max(axis=1) < reached - penalty[left]
         else:  # a language less is better unless the fit suffers by more than the penalty
-            better = fit >= now - penalty[left]
+            better = reached >= now - penalty[left]
         weights[left[better]] = new[better]
-        left, active, now = left[better], active[better], fit[better]
+        left, active, now = left[better], active[better], reached[better]
         many = active.sum(axis=1) > 1
         left, active, now = left[many], active[many], now[many]
         if len(left):
             active[np.arange(len(left)), np.where(active > 0, weights[left], 2).argmin(axis=1)] = 0
     found[worded] = weights
-    return found
+    return found, fit
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, text: str = "text", lang: str = "lang", keep_text: bool = True) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``languages`` to every row.
+    """Add ``lang_pred``, ``score``, ``languages`` and ``fit`` to every row.
 
     ``labelled`` has texts with their ``lang``; only they are learned from, and
     no column but ``text`` is used to predict.  ``lang_pred`` is the language
     with the largest proportion, ``score`` that proportion and ``languages``
-    the languages found, largest first.  A text that is NULL or has no letter
-    gets ``und``, 0 and an empty list, as does every text if nothing was
+    the languages found, largest first.  ``fit`` is 0 or less for text that no
+    language explains better than chance.  A text that is NULL or has no letter
+    gets ``und``, 0, an empty list and 0, as does every text if nothing was
     labelled.  Equal proportions go to the language first by name.
     """
     names, model = learn_languages(labelled, text, lang)
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rest, passed, schema = without(docs, "lang_pred string, score double, languages array<string>", text, keep_text)
+    rest, passed, schema = without(docs, "lang_pred string, score double, languages array<string>, fit double", text, keep_text)
 
     def predict(batches):
         for batch in text_slices(batches, text, 2 << 20):
-            mixed = infer_mixtures([t or "" for t in batch.column(text).to_pylist()], shared.value)
+            mixed, fit = infer_mixtures([t or "" for t in batch.column(text).to_pylist()], shared.value)
             order = np.argsort(-mixed, axis=1, kind="stable")
             found = [[names[k] for k in ks if row[k] > 0.005] for row, ks in zip(mixed, order)]
             score = mixed.max(axis=1, initial=0.0)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in passed), pa.array([x[0] if x else UNKNOWN for x in found], pa.string()), pa.array(np.minimum(score, 1.0)), pa.array(found, pa.list_(pa.string()))],
+                [*(batch.column(c) for c in passed), pa.array([x[0] if x else UNKNOWN for x in found], pa.string()), pa.array(np.minimum(score, 1.0)), pa.array(found, pa.list_(pa.string())), pa.array(fit)],
                 names=schema.names,
             )
 

@@ -6,10 +6,11 @@ whole band are candidates.  Only the low bits of each minimum are kept and
 packed: counting equal ones, corrected for chance, estimates the similarity
 and drops most false candidates before the full sets are compared.
 
-A band's nodes are first compared with one of them, not with each other.  What
-that links becomes one component, and only nodes of different components are
-compared further, until none are left.  Groups of any size so cost about their
-size, and every pair that shares a band is either compared or already connected.
+A band's nodes are first compared with one of them, not with each other: each
+node with the few most similar of its bands' leaders.  What that links is one
+component, and only nodes of different components that look similar are
+compared further.  A group of any size so costs about its size, and every pair
+that shares a band is compared or already connected.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def shingle_set(text: str | None, size: int, of_word: WordCache) -> np.ndarray:
     return np.unique(rolled)
 
 
-def sign(shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
+def sign(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Band keys and packed low bits of a set's minima."""
     minima = np.full(len(_MULTIPLIERS), np.iinfo(np.uint64).max)
     for at in range(0, len(shingles), 4096):
@@ -64,7 +65,7 @@ def sign(shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
     for column in minima.reshape(BANDS, ROWS).T:
         keys = _mix(keys + column)
     low = ((minima >> np.uint64(40)) & np.uint64((1 << BITS) - 1)).astype(np.uint8)
-    return keys.view(np.int64), (low[::2] | (low[1::2] << 4)).tobytes()
+    return keys.view(np.int64), (low[::2] | (low[1::2] << 4)).view(np.int64)
 
 
 def _word_hashes() -> WordCache:
@@ -84,10 +85,10 @@ def sign_documents(docs: DataFrame, size: int, text: str = "text") -> DataFrame:
                     rows.append((len(shingles), xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63), *sign(shingles)))
                 else:
                     rows.append((0, None, None, None))
-            columns = [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()))]
+            columns = [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_shingles", "node", "bands", "bits"])
 
-    schema = "doc_id long, n_shingles long, node long, bands array<long>, bits binary"
+    schema = "doc_id long, n_shingles long, node long, bands array<long>, bits array<long>"
     return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(run, schema)
 
 
@@ -108,68 +109,67 @@ def node_sets(docs: DataFrame, size: int, text: str = "text") -> DataFrame:
 
 def estimate_similarity(a: str, b: str) -> Column:
     """Similarity of two packed signatures, corrected for low bits that agree by chance."""
+    unequal = F.lit(0)
+    for k in range(BANDS * ROWS * BITS // 64):
+        x = F.col(a)[k].bitwiseXOR(F.col(b)[k])
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(0x1111111111111111))
+        unequal = unequal + F.bit_count(x)
+    return 1 - unequal / (BANDS * ROWS * (1 - 1 / (1 << BITS)))
 
-    @F.pandas_udf("double")
-    def estimate(left, right):
-        x = np.frombuffer(b"".join(left), np.uint8).reshape(len(left), -1) ^ np.frombuffer(b"".join(right), np.uint8).reshape(len(right), -1)
-        equal = ((x & 15) == 0).sum(axis=1) + ((x >> 4) == 0).sum(axis=1)
-        chance = 1.0 / (1 << BITS)
-        return pa.array((equal / (BANDS * ROWS) - chance) / (1 - chance)).to_pandas()
 
-    return estimate(a, b)
+def look_alike(percent: int) -> Column:
+    """Whether a pair (``n_a``, ``bits_a``, ``n_b``, ``bits_b``) may reach the similarity."""
+    sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    return sizes & (estimate_similarity("bits_a", "bits_b") >= percent / 100 - SLACK)
 
 
-def confirm_links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) whose full sets share at least ``percent`` of their union."""
-    left = nodes.select(F.col("node").alias("a"), F.col("bits").alias("bits_a"), F.col("n_shingles").alias("n_a"))
-    right = nodes.select(F.col("node").alias("b"), F.col("bits").alias("bits_b"), F.col("n_shingles").alias("n_b"))
-    alike = pairs.join(left, "a").join(right, "b")
-    alike = alike.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    alike = alike.where(estimate_similarity("bits_a", "bits_b") >= percent / 100 - SLACK).select("a", "b")
-    full = alike.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
+def confirm_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``, ...) whose full sets share at least ``percent`` of their union."""
+    full = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
     full = full.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return full.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+    return full.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).drop("set_a", "set_b")
+
+
+def _side(nodes: DataFrame, name: str, *more: str) -> DataFrame:
+    """``nodes`` with their columns named for one side of a pair."""
+    return nodes.select(*more, F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
 
 
 def link_nodes(nodes: DataFrame, docs: DataFrame, size: int, percent: int, text: str = "text") -> DataFrame:
     """``node`` and ``component`` of every node that is linked with another."""
     members = nodes.select("node", F.explode("bands").alias("band"))
-    crowded = members.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("leader")).where("n > 1")
+    crowded = members.groupBy("band").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node", "band")).alias("leader")).where("n > 1")
     members = materialize(members.join(crowded, "band").select("band", "node", "leader"), "bands")
-    involved = members.select("node").distinct()
-    # The sets of candidates alone: the rest of the corpus is not shuffled.
-    chosen = nodes.join(involved, "node", "left_semi").select("doc_id")
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), text).join(chosen.distinct(), F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
-    sets = node_sets(texts, size, text).join(involved, "node", "left_semi").dropDuplicates(["node"])
-    sets = materialize(sets, "sets")
-    nodes = materialize(nodes.join(involved, "node", "left_semi").select("node", "n_shingles", "bits"), "nodes")
-
-    pairs = members.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    links = materialize(confirm_links(pairs, nodes, sets, percent), "links")
-    seen, turn = members.count(), 0
-    while True:
-        components = connected_components(links)
-        labelled = members.select("band", "node").join(components, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-        # Pairs of different components in a band, and their number: all pairs less those within components.
-        parts = labelled.groupBy("band", "component").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("one"))
-        bands = parts.groupBy("band").agg(
-            F.count("*").alias("parts"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("left"), F.max_by(F.struct("component", "one"), "n").alias("largest")
-        ).where("parts > 1")
-        open_bands = materialize(labelled.join(bands, "band"), "open")
-        left = bands.agg(F.sum("left")).first()[0] or 0
-        if not left:
-            return components
-        last = left <= 4 * seen or turn >= 8
-        if last:
-            one, other = open_bands.select("band", F.col("node").alias("a"), F.col("component").alias("of_a")), open_bands.select("band", F.col("node").alias("b"), F.col("component").alias("of_b"))
-            pairs = one.join(other, "band").where("of_a < of_b").select("a", "b").distinct()
-        else:
-            pairs = open_bands.where("component <> largest.component").select(F.col("largest.one").alias("a"), F.col("node").alias("b")).distinct()
-        links = materialize(links.union(confirm_links(pairs, nodes, sets, percent)), "links")
-        if last:
-            return connected_components(links)
-        turn += 1
+    nodes = materialize(nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "doc_id", "n_shingles", "bits"), "nodes")
+    # The sets of candidates alone.
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), text).join(nodes.select("doc_id"), F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
+    sets = materialize(node_sets(texts, size, text).join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
+
+    stars = members.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    stars = stars.join(_side(nodes, "a"), "a").join(_side(nodes, "b"), "b").where(look_alike(percent))
+    # At most one leader per band: the list is short.
+    nearest = F.sort_array(F.collect_list(F.struct(estimate_similarity("bits_a", "bits_b").alias("estimate"), "a")), asc=False)
+    pairs = stars.groupBy("b").agg(F.slice(nearest, 1, 2).alias("nearest")).select("b", F.explode("nearest.a").alias("a"))
+    components = connected_components(confirm_links(pairs, sets, percent))
+
+    of = F.coalesce("component", "node")
+    labelled = members.select("band", "node").join(components, "node", "left").select("band", "node", of.alias("component"))
+    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
+    mixed = materialize(labelled.join(mixed, "band").join(nodes, "node"), "mixed")
+    one, other = _side(mixed, "a", "band", "component").withColumnRenamed("component", "of_a"), _side(mixed, "b", "band", "component").withColumnRenamed("component", "of_b")
+    across = one.join(other, (one["band"] == other["band"]) & (F.col("of_a") < F.col("of_b")) & look_alike(percent))
+    across = across.select("a", "b", "of_a", "of_b", estimate_similarity("bits_a", "bits_b").alias("estimate")).distinct()
+    across = materialize(across, "across")
+    # The likeliest pair of two components first; if it links them, their other pairs need no look.
+    likeliest = across.groupBy("of_a", "of_b").agg(F.max_by(F.struct("a", "b"), "estimate").alias("pair")).select("pair.*", "of_a", "of_b")
+    joined = materialize(confirm_links(likeliest, sets, percent).select("of_a", "of_b"), "joined")
+    rest = confirm_links(across.join(joined, ["of_a", "of_b"], "left_anti"), sets, percent).select("of_a", "of_b")
+    joined = joined.union(rest).select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+    merged = connected_components(joined).select(F.col("component").alias("merged"), F.col("node").alias("component"))
+    labels = nodes.join(components, "node", "left").select("node", of.alias("component")).join(merged, "component", "left")
+    return labels.select("node", F.coalesce("merged", "component").alias("component"))
 
 
 def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text") -> DataFrame:

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import bpe, exact_dedup, language_id, near_dedup, packing, token_counts
+from curata.llm import bpe, context_model, exact_dedup, language_id, near_dedup, neighbours, packing, token_counts, warc
+from curata.llm.texts import id_remainder
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -51,3 +52,23 @@ def encode_documents(spark: SparkSession, root: str, tokenizers: str | None = No
 def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents that share four fifths of their two-word shingles."""
     return near_dedup.group_near_duplicates(_table(spark, root, "documents"), size=2)
+
+
+def score_document_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document, learned from four fifths of them; the rest are held out."""
+    held_out = id_remainder("doc_id", 5) == 1
+    scored = context_model.score_documents(_table(spark, root, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), *scored.columns[2:])
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return neighbours.search_neighbours(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def archive_web_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to a web archive and read back.
+
+    The table has no capture times; ids grow with time, so they stand in, a second each.
+    """
+    return warc.archive_pages(_table(spark, root, "pages"), F.lit(1_704_067_200) + F.coalesce("page_id", F.lit(0)) % 1_000_000_000)
