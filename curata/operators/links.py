@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from curata.session import cut_lineage
 
 
-def follow_links(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def follow_links(nodes: DataFrame) -> DataFrame:
     """Resolve link chains.
 
     ``nodes`` has one row per node: ``node``, ``next`` (the node it links to;
@@ -38,9 +38,8 @@ def follow_links(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("next").isNull(), F.col("t_hops").cast("bigint")).alias("hops"),
     )
     state = cut_lineage(state)
-    for _ in range(max_rounds):
-        if state.where(~F.col("done")).isEmpty():
-            break
+    # Distances double each round and end at the number of nodes, so this stops.
+    while not state.where(~F.col("done")).isEmpty():
         look = state.select(
             F.col("node").alias("_n"),
             F.col("anc").alias("_anc"),

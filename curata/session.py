@@ -16,7 +16,8 @@ def work_dir(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
     every executor can reach.  Only when the session names none (a local run)
-    is a fresh local folder made and registered as the checkpoint folder.
+    is a fresh local folder made and registered as the checkpoint folder; on a
+    cluster that is an error, as executors would write to disks of their own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -24,6 +25,8 @@ def work_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="curata-work-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
@@ -53,11 +56,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def ensure_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
-
-
 _SHIPPED: set = set()
 
 
@@ -65,9 +63,9 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers.
 
     Jobs with Python tasks (store listing, media fetch, packing, stateful
-    streams) need ``curata`` on the executors.  When it is not installed there,
-    a zip of the package is written to the shared work folder once per
-    application and added with ``addPyFile``, as ``--py-files`` would.
+    streams) need ``curata`` on the executors.  A zip of the package is written
+    on the driver once per application and added with ``addPyFile``, which
+    hands it to the executors, as ``--py-files`` would.
     """
     sc = spark.sparkContext
     key = sc.applicationId
@@ -76,9 +74,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = local_path(f"{work_dir(spark)}/py-{uuid.uuid4().hex[:8]}")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "curata.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="curata-py-"), "curata.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
             for name in files:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curata.session import ship_package
-from curata.sources.store import open_store, uri_to_path
+from curata.sources.store import find_object, open_store, uri_to_path
 
 CHUNK = 1024 * 1024  # read size of one chunk, 1 MiB
 ATTEMPTS = 10
@@ -113,7 +113,9 @@ def fetch_blobs(uris: DataFrame, root: str, attempts: int = ATTEMPTS, with_conte
     """
     ship_package(uris.sparkSession)
     schema = _CONTENT_SCHEMA if with_content else _FETCH_SCHEMA
-    return uris.select("uri").mapInArrow(_fetch(root, attempts, with_content), _ddl(schema))
+    # Spread by an explicit number: the size of the URI texts says nothing of the media behind them.
+    tasks = 4 * uris.sparkSession.sparkContext.defaultParallelism
+    return uris.select("uri").repartition(tasks, "uri").mapInArrow(_fetch(root, attempts, with_content), _ddl(schema))
 
 
 _PACK_SCHEMA = pa.schema(
@@ -143,13 +145,12 @@ def _pack(root: str, out_dir: str, attempts: int):
         import posixpath
         import zipfile
 
-        from pyarrow import fs as pafs
 
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         shard = ctx.partitionId() if ctx else 0
-        attempt = ctx.attemptNumber() if ctx else 0
+        attempt = ctx.taskAttemptId() if ctx else 0
         fs, base = open_store(root)
         out_fs, out_base = open_store(out_dir)
         final = posixpath.join(out_base, f"part-{shard:05d}.zip")
@@ -164,12 +165,12 @@ def _pack(root: str, out_dir: str, attempts: int):
                     entry = safe_entry_name(entry)
                     sha = hashlib.sha256()
                     crc = [0]
-                    if zf is None and fs.get_file_info(uri_to_path(base, uri)).type == pafs.FileType.File:
+                    path = find_object(fs, base, uri)
+                    if zf is None and path:
                         out_fs.create_dir(out_base, recursive=True)
                         stream = out_fs.open_output_stream(tmp)
                         zf = zipfile.ZipFile(stream, "w", compression=zipfile.ZIP_DEFLATED)
-                    path = uri_to_path(base, uri)
-                    if fs.get_file_info(path).type != pafs.FileType.File:
+                    if path is None:
                         row = (entry, asset_id, uri, "missing", None, None, None, None, "not found")
                     else:
                         # A read that still fails after its retries fails the task, so

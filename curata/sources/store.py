@@ -32,14 +32,32 @@ def open_store(root: str):
     if root.startswith("file:"):
         return pafs.LocalFileSystem(), posixpath.abspath(local_path(root))
     if "://" in root:
-        return pafs.FileSystem.from_uri(root)
+        return pafs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1) if root.startswith("s3a://") else root)
     return pafs.LocalFileSystem(), posixpath.abspath(root)
 
 
 def uri_to_path(base: str, uri: str) -> str:
-    """Store path of an ``s3a://bucket/key`` URI under ``base``."""
+    """Store path of an ``s3a://bucket/key`` URI under ``base``.
+
+    A URI that is not the exact address of an object there (``..``, empty or
+    leading path parts) raises ``FileNotFoundError``.
+    """
     rest = uri[len(S3A):] if uri.startswith(S3A) else uri
-    return posixpath.join(base, rest)
+    path = posixpath.normpath(posixpath.join(base, rest))
+    if path != f"{base.rstrip('/')}/{rest}":
+        raise FileNotFoundError(uri)
+    return path
+
+
+def find_object(fs, base: str, uri: str) -> str | None:
+    """Path of the object that ``uri`` names; None if there is none."""
+    from pyarrow import fs as pafs
+
+    try:
+        path = uri_to_path(base, uri)
+    except FileNotFoundError:
+        return None
+    return path if fs.get_file_info(path).type == pafs.FileType.File else None
 
 
 def path_to_uri(base: str, path: str) -> str:
