@@ -145,7 +145,6 @@ def _pack(root: str, out_dir: str, attempts: int):
         import posixpath
         import zipfile
 
-
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
