@@ -6,8 +6,9 @@ Krichevsky-Trofimov estimate predicts the bit; the weighted tree mixes the
 estimates of all depths by how well they served the whole training text.  The
 code lengths of all bytes, the end's included, give the text's probability.
 
-A byte's code length depends on it and its ``DEPTH`` predecessors alone, so a
-task works it out once for each distinct run of bytes that it meets.
+A byte's code length depends on it and its ``DEPTH`` predecessors alone, so it
+is worked out once for each distinct run of bytes in all texts.  Every task gets
+the most frequent runs; texts are joined with the others that they hold.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from curata.session import materialize, ship_package
 DEPTH = 5
 #: The token that ends a text; no word contains it.
 END = b"\n"
-#: Bounds of the two broadcast tables: tree nodes (16 bytes each) and frequent words.
-MAX_NODES, MAX_WORDS = 3_000_000, 200_000
+#: Bounds of the two broadcast tables: frequent runs of bytes (16 bytes each) and frequent words.
+MAX_GRAMS, MAX_WORDS = 4_000_000, 200_000
 
 # A tree node in 51 bits: bits of the byte so far (8), number of context bytes (3), context bytes, latest lowest (40).
 _LEVEL, _BYTES = 8, 11
@@ -97,17 +98,26 @@ def _contexts(grams: np.ndarray) -> list[np.ndarray]:
     return [(level << _LEVEL) | (((grams >> 8) & ((1 << (8 * level)) - 1)) << _BYTES) for level in range(DEPTH + 1)]
 
 
-def count_nodes(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``node``, ``zeros`` and ``ones``: how often each bit followed in each context, over all texts."""
+def count_grams(docs: DataFrame, trained: str, text: str = "text") -> DataFrame:
+    """``gram``, ``n``, its count in all texts, and ``learned``, that in the rows where ``trained`` holds."""
 
-    def grams(batches):
+    def run(batches):
         for batch in text_slices(batches, text, 4 << 20):
-            distinct, at, _ = _grams(batch.column(text).to_pylist())
-            yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(np.bincount(at, minlength=len(distinct)))], names=["gram", "n"])
+            distinct, at, starts = _grams(batch.column(text).to_pylist())
+            learn = np.repeat(batch.column(trained).to_numpy(zero_copy_only=False), np.diff(np.append(starts, len(at))))
+            counts = [np.bincount(x, minlength=len(distinct)) for x in (at, at[learn])]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (distinct, *counts)], names=["gram", "n", "learned"])
+
+    counted = docs.select(text, trained).mapInArrow(run, "gram long, n long, learned long")
+    return counted.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned"))
+
+
+def count_nodes(grams: DataFrame) -> DataFrame:
+    """``node``, ``zeros`` and ``ones``: how often each bit followed in each context where it was learned (0 for contexts of other texts alone)."""
 
     def nodes(batches):
         for table in _gathered(batches):
-            gram, n = table["gram"].to_numpy(), table["n"].to_numpy()
+            gram, n = table["gram"].to_numpy(), table["learned"].to_numpy()
             for context in _contexts(gram):
                 keys = np.concatenate([context | (1 << k) | ((gram & 255) >> (8 - k)) for k in range(8)])
                 ones = np.concatenate([n * ((gram >> (7 - k)) & 1) for k in range(8)])
@@ -115,8 +125,7 @@ def count_nodes(docs: DataFrame, text: str = "text") -> DataFrame:
                 sums = [np.bincount(at, x).astype(np.int64) for x in (np.tile(n, 8) - ones, ones)]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (distinct, *sums)], names=["node", "zeros", "ones"])
 
-    counted = docs.select(text).mapInArrow(grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    counted = counted.mapInArrow(nodes, "node long, zeros long, ones long")
+    counted = grams.select("gram", "learned").mapInArrow(nodes, "node long, zeros long, ones long")
     return counted.groupBy("node").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
 
 
@@ -129,34 +138,76 @@ def _log_gamma(x: Column) -> Column:
     return (shifted - 0.5) * F.ln(shifted) - shifted + 0.9189385332046727 + series - F.ln(product)
 
 
+def _parent(level: int) -> Column:
+    """The node with one context byte less than a ``node`` of this level."""
+    return F.col("node").bitwiseAND(F.lit((1 << (_BYTES + 8 * (level - 1))) - 1)) - (1 << _LEVEL)
+
+
 def weigh_tree(nodes: DataFrame) -> DataFrame:
-    """``node``, ``n``, ``one`` (its estimate for a one) and ``stop`` (the weight of its own estimate against deeper ones).
+    """``node`` and ``one``, the model's probability of a one there, for all nodes of ``DEPTH`` context bytes.
 
     Works from the deepest contexts up: a node's probability of its bits is
-    the mean of its own estimate's and the product of its children's.
+    the mean of its own estimate's and the product of its children's.  Then
+    down again: the estimates along a node's path are mixed by these weights, and
+    the last context that was learned takes what is left.
     """
     zeros, ones = F.col("zeros"), F.col("ones")
+    learned = zeros + ones > 0
     own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - 1.1447298858494002
-    nodes = materialize(nodes.withColumn("own", own), "nodes")
+    nodes = materialize(nodes.withColumn("own", F.when(learned, own).otherwise(0.0)), "nodes")
     levels, deeper = [], None
     for level in range(DEPTH, -1, -1):
         here = nodes.where(F.shiftright("node", _LEVEL).bitwiseAND(F.lit(7)) == level)
         if deeper is None:
             weighed = here.withColumn("all", F.col("own")).withColumn("stop", F.lit(1.0))
         else:
-            parent = F.col("node").bitwiseAND(F.lit((1 << (_BYTES + 8 * level)) - 1)) - (1 << _LEVEL)
-            children = deeper.groupBy(parent.alias("node")).agg(F.sum("all").alias("below"))
+            children = deeper.groupBy(_parent(level + 1).alias("node")).agg(F.sum("all").alias("below"))
             gain = F.col("below") - F.col("own")
             # ln((e^own + e^below) / 2), without overflow.
             both = F.greatest("own", "below") + F.log1p(F.exp(-F.abs(gain))) - 0.6931471805599453
             stop = F.when(gain > 700, 0.0).otherwise(1 / (1 + F.exp(gain)))
             weighed = here.join(children, "node").withColumn("all", both).withColumn("stop", stop).drop("below")
         deeper = materialize(weighed, "level")
-        levels.append(deeper)
-    tree = levels[0]
-    for level in levels[1:]:
-        tree = tree.union(level)
-    return tree.select("node", (zeros + ones).alias("n"), ((ones + 0.5) / (zeros + ones + 1)).cast("float").alias("one"), F.col("stop").cast("float").alias("stop"))
+        levels.insert(0, deeper)
+
+    estimate = (ones + 0.5) / (zeros + ones + 1)
+    path = levels[0].select("*", F.lit(0.0).alias("mixed"), F.lit(1.0).alias("left"), F.lit(0.5).alias("last"))
+    for level in range(DEPTH + 1):
+        if level:
+            path = levels[level].withColumn("parent", _parent(level)).join(path.withColumnRenamed("node", "parent"), "parent")
+        path = path.select(
+            "node",
+            F.when(learned, F.col("mixed") + F.col("left") * F.col("stop") * estimate).otherwise(F.col("mixed")).alias("mixed"),
+            F.when(learned, F.col("left") * (1 - F.col("stop"))).otherwise(F.col("left")).alias("left"),
+            F.when(learned, estimate).otherwise(F.col("last")).alias("last"),
+        )
+    return path.select("node", (F.col("mixed") + F.col("left") * F.col("last")).alias("one"))
+
+
+def byte_logs(nodes: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Grams and their log10 probabilities from all nodes of some contexts and the probabilities of a one there."""
+    order = np.argsort(nodes)
+    nodes, one = nodes[order], one[order]
+    last = nodes[(nodes & 128) > 0]  # seven bits of the byte are known
+    grams = np.concatenate([((last >> _BYTES) << 8) | ((last << 1) & 255) | bit for bit in (0, 1)])
+    context, logs = np.tile(last >> _LEVEL << _LEVEL, 2), np.zeros(len(grams))
+    for k in range(8):
+        chance = one[np.searchsorted(nodes, context | (1 << k) | ((grams & 255) >> (8 - k)))]
+        logs += np.log10(np.where((grams >> (7 - k)) & 1, chance, 1 - chance))
+    return grams, logs
+
+
+def score_grams(grams: DataFrame) -> DataFrame:
+    """``gram``, ``n`` and ``log``, the log10 probability of its byte after the others, for all of ``grams``."""
+
+    def run(batches):
+        for batch in batches:
+            bits = batch.column("bits").flatten()
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in byte_logs(*(bits.field(k).to_numpy() for k in (0, 1)))], names=["gram", "log"])
+
+    # A context has at most 255 nodes.
+    contexts = weigh_tree(count_nodes(grams)).groupBy(F.shiftright("node", _LEVEL)).agg(F.collect_list(F.struct("node", "one")).alias("bits"))
+    return grams.select("gram", "n").join(contexts.select("bits").mapInArrow(run, "gram long, log double"), "gram")
 
 
 def _largest(rows: DataFrame, most: int) -> DataFrame:
@@ -171,52 +222,16 @@ def _largest(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(F.floor(F.log2("n") * 16) >= least) if least is not None else rows.limit(0)
 
 
-class ContextTree:
-    """Scores texts by a trained tree; remembers the runs of bytes that it has scored.
-
-    nodes: sorted; one: their estimates for a one; stop: the weights of these against deeper ones.
-    """
-
-    def __init__(self, nodes: np.ndarray, one: np.ndarray, stop: np.ndarray, remembered: int = 4_000_000):
-        self.nodes, self.one, self.stop, self.remembered = nodes, one, stop, remembered
-        self.grams, self.logs = np.empty(0, np.int64), np.empty(0)
-
-    def _score(self, grams: np.ndarray) -> np.ndarray:
-        """log10 probability of each byte in its context."""
-        logs, contexts = np.zeros(len(grams)), _contexts(grams)
-        for k in range(8):
-            prefix, bit = (1 << k) | ((grams & 255) >> (8 - k)), (grams >> (7 - k)) & 1
-            mixed, left, last = np.zeros(len(grams)), np.ones(len(grams)), np.full(len(grams), 0.5)
-            known = np.arange(len(grams))
-            for context in contexts:  # from no context to the longest that the tree knows, whose estimate takes what is left
-                if len(self.nodes):
-                    key = (context | prefix)[known]
-                    where = np.minimum(np.searchsorted(self.nodes, key), len(self.nodes) - 1)
-                    there = self.nodes[where] == key
-                    known, where = known[there], where[there]
-                    last[known] = self.one[where]
-                    mixed[known] += left[known] * self.stop[where] * self.one[where]
-                    left[known] *= 1 - self.stop[where]
-            mixed += left * last
-            logs += np.log10(np.where(bit == 1, mixed, 1 - mixed))
-        return logs
-
-    def score(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """log10 probability and length in bytes of each text."""
-        grams, at, starts = _grams(texts)
-        order = np.argsort(grams)
-        grams = grams[order]
-        where = np.searchsorted(self.grams, grams)
-        new = np.ones(len(grams), bool)
-        inside = where < len(self.grams)
-        new[inside] = self.grams[where[inside]] != grams[inside]
-        logs = np.empty(len(grams))
-        logs[order[~new]] = self.logs[where[~new]]
-        logs[order[new]] = fresh = self._score(grams[new])
-        if len(self.grams) + len(fresh) > self.remembered:
-            self.grams, self.logs, where = np.empty(0, np.int64), np.empty(0), np.zeros_like(where)
-        self.grams, self.logs = np.insert(self.grams, where[new], grams[new]), np.insert(self.logs, where[new], fresh)
-        return np.add.reduceat(logs[at], starts), np.diff(np.append(starts, len(at)))
+def look_up_grams(texts: list[str | None], known: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """Of each text: the sum of the ``logs`` of its grams that are ``known`` (sorted), its length in bytes and its other grams."""
+    distinct, at, starts = _grams(texts)
+    where = np.searchsorted(known, distinct)
+    there = np.append(known, -1)[where] == distinct
+    found = np.where(there, np.append(logs, 0.0)[where], 0.0)
+    ends = np.append(starts, len(at))
+    others = np.flatnonzero(~there[at])
+    rest = pa.ListArray.from_arrays(pa.array(np.searchsorted(others, ends), pa.int32()), pa.array(distinct[at[others]]))
+    return np.add.reduceat(found[at], starts), np.diff(ends), rest
 
 
 def score_documents(docs: DataFrame, trained: Column, text: str = "text") -> DataFrame:
@@ -234,8 +249,9 @@ def score_documents(docs: DataFrame, trained: Column, text: str = "text") -> Dat
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(trained, F.lit(False)).alias("trained"), F.col(text).alias("text"))
     words = materialize(count_words(docs, "trained"), "words")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
-    tree = _largest(materialize(weigh_tree(count_nodes(docs.where("trained"))), "tree"), MAX_NODES).toArrow().sort_by("node")
-    model = spark.sparkContext.broadcast(tuple(tree[c].to_numpy() for c in ("node", "one", "stop")))
+    grams = materialize(score_grams(materialize(count_grams(docs, "trained"), "grams")), "logs")
+    frequent = _largest(grams, MAX_GRAMS).toArrow().sort_by("gram")
+    model = spark.sparkContext.broadcast(tuple(frequent[c].to_numpy() for c in ("gram", "log")))
 
     base = F.log10((F.col("n") + 0.5) / (total["n"] + 0.5 * (total["v"] + 1)))
     words = words.withColumn("base", base)
@@ -244,36 +260,39 @@ def score_documents(docs: DataFrame, trained: Column, text: str = "text") -> Dat
 
     def look_up(batches):
         names, bases = shared.value
-        tree = ContextTree(*model.value)
+        known, logs = model.value
         of = dict(zip(names, range(len(names))))
         bases = np.append(bases, 0.0)
         row_id = TaskContext.get().partitionId() << 33
         for batch in text_slices(batches, "text", 4 << 20):
             rows, texts = [], batch.column("text").to_pylist()
-            for value, score, n_bytes in zip(texts, *(x.tolist() for x in tree.score(texts))):
+            scores, sizes, others = look_up_grams(texts, known, logs)
+            for value in texts:
                 found = tokens(value)
                 at = np.fromiter((of.get(w, -1) for w in found), np.int64, len(found))
                 rare = Counter(w for w, k in zip(found, at.tolist()) if k < 0)
-                rows.append((row_id, len(found), int((at >= 0).sum()), bases[at].sum(), score, n_bytes, list(rare), list(rare.values())))
+                rows.append((row_id, len(found), int((at >= 0).sum()), bases[at].sum(), list(rare), list(rare.values())))
                 row_id += 1
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
             columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("trained"), *columns], names=names_out)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("trained"), *columns, pa.array(scores), pa.array(sizes), others], names=names_out)
 
-    schema = "doc_id long, trained boolean, row long, n_tokens long, n_known long, base_score double, score double, n_bytes long, rare array<binary>, times array<long>"
+    schema = "doc_id long, trained boolean, row long, n_tokens long, n_known long, base_score double, rare array<binary>, times array<long>, score double, n_bytes long, grams array<long>"
     names_out = [part.split()[0] for part in schema.split(", ")]
     scored = materialize(docs.mapInArrow(look_up, schema), "scored")
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x")).select("row", F.col("x.rare").alias("word"), F.col("x.times").alias("times"))
     rest = rare.join(words, "word").groupBy("row").agg(
         F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more"), F.sum(F.col("base") * F.col("times")).alias("base")
     )
-    return scored.drop("rare", "times").join(rest, "row", "left").select(
+    unusual = scored.select("row", F.explode("grams").alias("gram")).join(grams, "gram").groupBy("row").agg(F.sum("log").alias("log"))
+    score = F.col("score") + F.coalesce("log", F.lit(0.0))
+    return scored.drop("rare", "times", "grams").join(rest, "row", "left").join(unusual, "row", "left").select(
         "doc_id",
         "trained",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total["n"]).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("base", F.lit(0.0))).alias("base_score"),
-        "score",
-        (-F.col("score") * np.log2(10).item() / F.col("n_bytes")).alias("bits_per_byte"),
+        score.alias("score"),
+        (-score * np.log2(10).item() / F.col("n_bytes")).alias("bits_per_byte"),
     )

@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 import base64
 import hashlib
+import math
 import os
 import random
 import re
@@ -140,9 +141,62 @@ def test_model_is_a_distribution_and_learns(spark, docs):
     scored = {r["doc_id"]: r for r in context_model.score_documents(docs, F.col("doc_id") % 5 != 1).collect()}
     assert scored[60]["n_tokens"] == 1 and all(r["score"] < 0 for r in scored.values())
     assert np.mean([scored[i]["bits_per_byte"] for i in range(1, 60, 5)]) < 4
-    grams = np.arange(256) | (ord("t") << 8)
-    tree = context_model.ContextTree(np.array([1, 2, 3]), np.array([0.3, 0.6, 0.2]), np.array([1.0, 1.0, 0.5]))
-    assert abs((10 ** tree._score(grams)).sum() - 1) < 1e-9
+    context = (ord("t") << 11) | (5 << 8)
+    grams, logs = context_model.byte_logs(context | np.arange(1, 256), np.random.default_rng(7).uniform(0.01, 0.99, 255))
+    assert sorted(grams) == [(ord("t") << 8) | c for c in range(256)] and abs((10**logs).sum() - 1) < 1e-9
+
+
+def context_tree_scores(learned, asked):
+    """log10 probabilities by a context tree that is kept whole in memory."""
+
+    def steps(text):
+        spelled = b" ".join((text or "").encode().lower().split()) + b"\n"
+        for i, byte in enumerate(spelled):
+            before = (b"\0" * 5 + spelled[:i])[-5:]
+            for k in range(8):
+                yield [(before[5 - d :], k, byte >> (8 - k)) for d in range(6)], (byte >> (7 - k)) & 1
+
+    counts, below = {}, {}
+    for text in learned:
+        for path, bit in steps(text):
+            for node in path:
+                counts.setdefault(node, [0, 0])[bit] += 1
+    own = {x: math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi) for x, (a, b) in counts.items()}
+    stop = {}
+    for node in sorted(counts, key=lambda x: -len(x[0])):
+        whole = own[node]
+        stop[node] = 1.0
+        if len(node[0]) < 5:
+            whole = np.logaddexp(own[node], below[node]) - math.log(2)
+            stop[node] = math.exp(own[node] - math.log(2) - whole)
+        if node[0]:
+            parent = (node[0][1:], *node[1:])
+            below[parent] = below.get(parent, 0) + whole
+    scores = []
+    for text in asked:
+        total = 0
+        for path, bit in steps(text):
+            mixed, left, last = 0, 1, 0.5
+            for node in path:
+                if node not in counts:
+                    break
+                last = (counts[node][1] + 0.5) / (sum(counts[node]) + 1)
+                mixed, left = mixed + left * stop[node] * last, left * (1 - stop[node])
+            mixed += left * last
+            total += math.log10(mixed if bit else 1 - mixed)
+        scores.append(total)
+    return scores
+
+
+@pytest.mark.parametrize("shared", [0, 300, 10**6])
+def test_scores_use_the_whole_tree_however_little_is_shared(spark, monkeypatch, shared):
+    largest = context_model._largest
+    monkeypatch.setattr(context_model, "_largest", lambda rows, most: largest(rows, min(most, shared)))
+    r = random.Random(8)
+    rows = [(i, made_up_text(r, r.choice(["en", "fr"]), r.randint(1, 40))) for i in range(30)] + [(30, None), (31, "zq " * 50)]
+    found = context_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 != 1).collect()
+    wanted = context_tree_scores([t for i, t in rows if i % 5 != 1], [t for _, t in rows])
+    assert np.allclose([x["score"] for x in sorted(found)], wanted, rtol=1e-6)
 
 
 def test_neighbours_reach_the_promised_recall(spark):
