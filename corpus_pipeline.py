@@ -8,17 +8,26 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.llm import exact_dedup, language_id, near_dedup, packing
 from curata.session import materialize
 
 
-def _keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is ``kept``; repeated rows once.  Their columns stay as they are."""
-    ids = decisions.where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+def _order() -> Column:
+    """Orders rows by id, a NULL id last; ``row_key`` tells rows of equal or no id apart."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_key``, written once so that it never changes."""
+    return materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
+def _keep(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """``rows`` whose ``row_key`` is in ``kept``.  Their other columns stay as they are."""
+    return rows.join(kept, "row_key", "left_semi").drop("row_key")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -30,12 +39,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each text."""
-    return _keep(docs, exact_dedup.group_equal_texts(docs))
+    rows = _keyed(docs)
+    decisions = exact_dedup.group_equal_texts(rows.select(_order().alias("doc_id"), "text"))
+    return _keep(rows, decisions.where("kept").select("doc_id.row_key"))
 
 
 def drop_similar_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
-    return _keep(docs, near_dedup.group_near_duplicates(docs))
+    rows = _keyed(docs)
+    groups = near_dedup.group_near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key")
+    return _keep(rows, groups.groupBy("component_id").agg(F.min(_order()).alias("first")).select("first.row_key"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from curata.llm import bpe, chat_format, context_model, exact_dedup, language_id, near_dedup, neighbours, packing, token_counts, warc
 
 SYLLABLES = {"en": ["th", "er", "in", "on", "ing"], "fr": ["eau", "ou", "ai", "é", "ment"]}
@@ -126,6 +127,18 @@ def test_near_copies_are_linked(spark, no_docs):
     assert near_dedup.group_near_duplicates(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_equal_texts, corpus_pipeline.drop_similar_texts])
+def test_one_copy_stays_whatever_the_ids(spark, stage):
+    r = random.Random(10)
+    one, two, three = (made_up_text(r, "en", 200) for _ in range(3))
+    near = stage is corpus_pipeline.drop_similar_texts
+    copy = (lambda t: t + " other") if near else (lambda t: t + " ")
+    rows = [(None, one), (None, copy(one)), (None, two), (4, copy(two)), (4, two), (5, three), (5, copy(one)), (3, copy(three)), (None, three)]
+    found = stage(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "").collect()
+    first = lambda t: t.split()[:200]
+    assert sorted((x["doc_id"], first(x["text"])) for x in found) == sorted([(5, first(one)), (4, first(two)), (3, first(three))])
+
+
 def test_languages_on_held_out_texts(spark):
     r = random.Random(5)
     learn = spark.createDataFrame([(made_up_text(r, lang, 80), lang) for lang in ("en", "fr") for _ in range(20)], "text string, lang string")
