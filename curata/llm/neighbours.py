@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by largest inner product, over sharded graphs.
 
-Vectors are dealt to shards of bounded size.  Each shard links its vectors by
+Vectors are dealt to shards of bounded size and similar length, so that a very
+long one can't drown the differences between others in rounding.  Each shard links its vectors by
 a directed graph: a greedy search from a fixed entry proposes neighbours for a
 vector, and pruning keeps those that no kept neighbour already covers, with a
 relaxed distance that leaves some long edges.  Queries run a beam search in every
@@ -134,21 +135,27 @@ def search_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, shard_r
     ship_package(spark)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("asks"))
     rows = rows.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding"))).distinct()
-    rows = materialize(rows.withColumn("size", F.size("embedding")), "vectors")
+    largest = F.array_max(F.transform("embedding", F.abs))
+    rows = materialize(rows.withColumn("size", F.size("embedding")).withColumn("largest", largest), "vectors")
     # k ids besides a query's own are enough for any answer.
-    first = F.row_number().over(Window.partitionBy("size", "embedding").orderBy("vec_id"))
+    first = F.row_number().over(Window.partitionBy("size", "largest", "embedding").orderBy("vec_id"))
     nodes = rows.withColumn("nth", first).where(F.col("nth") <= k + 1)
-    nodes = nodes.groupBy("size", "embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids"))
-    nodes = materialize(nodes, "nodes")
-    shards = nodes.groupBy("size").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"))
+    nodes = nodes.groupBy("size", "largest", "embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids"))
+    # The power of two nearest to a vector's length; vectors of length 1 are in the middle of theirs.
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x / F.col("largest"), F.lit(2.0)))
+    nodes = materialize(nodes.withColumn("power", F.round(F.log2("largest") + F.log2(squares) / 2).cast("long")), "nodes")
+    shards = nodes.groupBy("size", "power").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"))
     blocks = rows.where("asks").groupBy("size").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    dealt = nodes.join(shards, "size").withColumn("shard", F.pmod(F.xxhash64(F.get("ids", F.lit(0))), "shards"))
+    dealt = nodes.join(shards, ["size", "power"])
+    dealt = dealt.withColumn("shard", F.col("power") * (1 << 32) + F.pmod(F.xxhash64(F.get("ids", F.lit(0))), "shards"))
+    dealt = dealt.select("size", "shard", "embedding", "ids")
 
     def index(keys, table):
         points = _matrix(table["embedding"])
-        norms = (points**2).sum(axis=1)
+        scaled = points / np.abs(points).max()
+        norms = (scaled**2).sum(axis=1)
         # One more component makes all lengths equal, and so the nearest vector that with the largest product.
-        lifted = np.column_stack([points, np.sqrt(norms.max() - norms)]).astype(np.float32)
+        lifted = np.column_stack([scaled, np.sqrt(norms.max() - norms)]).astype(np.float32)
         graph, entry = build_graph(lifted)
         blob = [lifted.shape[1], entry, points.tobytes(), lifted.tobytes(), graph.astype(np.int32).tobytes()]
         return pa.table({"size": [keys[0].as_py()], "shard": [keys[1].as_py()], "width": blob[:1], "entry": blob[1:2], "points": blob[2:3], "lifted": blob[3:4], "graph": blob[4:], "ids": [table["ids"].combine_chunks()]}, schema=index_schema)
@@ -172,7 +179,8 @@ def search_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, shard_r
                 out = []
                 for at in range(0, len(own), 512):
                     part = asked_for[at : at + 512]
-                    found = beam_search(lifted, graph, row["entry"], np.column_stack([part, np.zeros(len(part))]).astype(np.float32), max(BEAM, 3 * k))[0]
+                    scaled = part / np.abs(part).max(axis=1, keepdims=True)  # a query's length doesn't change the order
+                    found = beam_search(lifted, graph, row["entry"], np.column_stack([scaled, np.zeros(len(part))]).astype(np.float32), max(BEAM, 3 * k))[0]
                     scores = np.where(found < 0, -np.inf, np.einsum("ijk,ik->ij", points[found], part))
                     best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
                     for query, nodes_, of in zip(own[at : at + 512].tolist(), np.take_along_axis(found, best, 1).tolist(), np.take_along_axis(scores, best, 1).tolist()):

@@ -225,6 +225,21 @@ def test_neighbours_reach_the_promised_recall(spark):
     assert len(found) == 150 and hits >= 135
 
 
+def test_long_vectors_do_not_hide_the_others(spark):
+    r = np.random.default_rng(9)
+    points = r.normal(size=(1500, 12))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[[7, 100]] *= [[1e6], [1e12]]
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    found = neighbours.search_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 100 == 0, 10).collect()
+    hits = 0
+    for q in range(0, 1500, 100):
+        scores = points @ points[q]
+        scores[q] = -np.inf
+        hits += len(set(np.argsort(-scores)[:10].tolist()) & {x["vec_id"] for x in found if x["query_id"] == q})
+    assert len(found) == 150 and hits >= 135
+
+
 def test_archives_give_back_every_page(spark):
     html = ["<p>é</p>", "<p>é</p>", None, "", "x" * 100_000, "<p>é</p>"]
     pages = spark.createDataFrame([(k, f"http://a.example/{k}\r\n", h) for k, h in enumerate(html)], "page_id long, url string, html string")
