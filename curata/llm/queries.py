@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import bpe, context_model, exact_dedup, language_id, near_dedup, neighbours, packing, token_counts, warc
+from curata.llm import (
+    bpe,
+    context_model,
+    exact_dedup,
+    filter_audit,
+    language_id,
+    near_dedup,
+    neighbours,
+    packing,
+    quality,
+    resampling,
+    token_counts,
+    warc,
+)
 from curata.llm.texts import id_remainder
 
 
@@ -72,3 +85,22 @@ def archive_web_pages(spark: SparkSession, root: str) -> DataFrame:
     The table has no capture times; ids grow with time, so they stand in, a second each.
     """
     return warc.archive_pages(_table(spark, root, "pages"), F.lit(1_704_067_200) + F.coalesce("page_id", F.lit(0)) % 1_000_000_000)
+
+
+def audit_document_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five filters removes at every place of every order, per source."""
+    return filter_audit.audit_filters(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def draw_benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn the likelier the more their words resemble the benchmark's."""
+    return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def score_document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones; the rest are held out."""
+    docs = _table(spark, root, "documents")
+    held_out = id_remainder("doc_id", 5) == 0
+    labels = _table(spark, root, "labels").select("doc_id", F.col("quality").alias("label")).where("label IS NOT NULL")
+    labelled = docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id").select("text", "label")
+    return quality.score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), labelled, keep_text=False)
