@@ -21,6 +21,8 @@ from curata.session import materialize, ship_package
 
 WORDS, SHAPES, TRAITS = 1500, 509, 16
 TERMS = WORDS + SHAPES + TRAITS
+#: A trait sums up a whole text, so it weighs as much as a term that occurs about fifty times.
+TRAIT_WEIGHT = 4
 #: Letters and digits by kind (lower case and all beyond ASCII: a), white space as a space.
 _KINDS = bytes(
     32 if c in b" \t\n\v\f\r" else ord("a") if c > 127 or chr(c).islower() else ord("A") if chr(c).isupper() else ord("0") if chr(c).isdigit() else c
@@ -57,6 +59,7 @@ def count_terms(text: str | None, of_word: WordCache) -> np.ndarray:
     known = 1 - len(set(words)) / len(words)
     traits[:7] = again >= 0.5 ** np.arange(1, 8)
     traits[7:12] = known >= 1 - 0.5 ** np.arange(1, 6)
+    traits *= TRAIT_WEIGHT
     return found
 
 
@@ -96,8 +99,10 @@ def vote(asked: np.ndarray, known: np.ndarray, labels: np.ndarray, neighbours: i
 
 
 def _sample(labelled: DataFrame, most: int, text: str) -> DataFrame:
-    """At most ``most`` rows in an order that depends on the texts alone."""
-    return labelled.withColumn("_drawn", F.xxhash64(text, "label")).orderBy("_drawn", "label").limit(most).select(text, "label")
+    """At most ``most`` of the different rows, drawn by their hashes; whole texts move only for these."""
+    hashed = labelled.withColumn("drawn", F.xxhash64(text, "label"))
+    last = hashed.select("drawn").distinct().orderBy("drawn").limit(most).agg(F.max("drawn").alias("last")).first()["last"]
+    return hashed.where(F.col("drawn") <= F.lit(last)).dropDuplicates(["drawn"]).select(text, "label")
 
 
 def score_quality(
@@ -115,6 +120,7 @@ def score_quality(
     ``labelled`` holds ``text`` and ``label`` (1 good, 0 bad; other rows teach
     nothing).  At most ``voters`` of its rows vote, and a fifth of them span
     the space, so what is broadcast has a fixed size however many there are.
+    Rows equal in text and label have one vote.
     A NULL text is an empty one; texts without words resemble each other.
     Without labelled rows every score is 0.5.  Equal texts get equal
     scores; columns that bear one of the added names are replaced.  No rows
@@ -130,7 +136,7 @@ def score_quality(
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.list_(pa.float32()))], names=["label", "terms"])
 
     known = labelled.where("label IN (0, 1)").select(F.coalesce(text, F.lit("")).alias(text), F.col("label").cast("int"))
-    known = materialize(_sample(known, voters, text).repartition(spark.sparkContext.defaultParallelism).mapInArrow(terms, "label int, terms array<float>"), "terms")
+    known = materialize(_sample(known, voters, text).mapInArrow(terms, "label int, terms array<float>"), "terms")
     basis = known.limit(voters // 5).toArrow()
     if basis.num_rows:
         space = LatentSpace(np.stack(basis["terms"].to_numpy()).astype(float), dimensions)
