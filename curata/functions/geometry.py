@@ -58,3 +58,29 @@ def known_type(annotation_type: Column) -> Column:
 
 def known_split(split_name: Column) -> Column:
     return split_name.isin(*SPLIT_NAMES)
+
+
+def box_problems(box: Column) -> list[Column]:
+    """``bbox_nan`` and ``bbox_negative_size`` where they apply to a 2-D box, else NULL."""
+    nan = F.lit(False)
+    for name in ("x", "y", "width", "height"):
+        nan = nan | F.coalesce(F.isnan(box.getField(name)), F.lit(False))
+    negative = (box.getField("width") < 0) | (box.getField("height") < 0)
+    return [
+        F.when(box.isNotNull() & nan, F.lit("bbox_nan")),
+        F.when(box.isNotNull() & negative, F.lit("bbox_negative_size")),
+    ]
+
+
+def polygon_problems(polygon: Column) -> list[Column]:
+    """``polygon_too_few_points`` and ``polygon_bad_vertex`` where they apply, else NULL."""
+    points = polygon.getField("points")
+    return [
+        F.when(points.isNotNull() & (F.size(points) < 3), F.lit("polygon_too_few_points")),
+        F.when(points.isNotNull() & F.exists(points, lambda v: F.coalesce(F.size(v), F.lit(-1)) != 2), F.lit("polygon_bad_vertex")),
+    ]
+
+
+def sound(problems: list[Column]) -> Column:
+    """Whether none of the problems applies."""
+    return F.coalesce(*problems).isNull()

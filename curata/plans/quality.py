@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.functions.geometry import geometry_matches, known_split, known_type, members_set
+from curata.functions.geometry import box_problems, geometry_matches, known_split, known_type, members_set, polygon_problems
 from curata.functions.paths import leaf_types, parse_path, path_text
 from curata.operators.keys import duplicate_keys
 from curata.operators.nulls import drop_null_fields, leaf_counts, null_flags, null_profile
@@ -255,24 +255,16 @@ def geometry_value_check(spark: SparkSession, root: str) -> DataFrame:
     """
     ann = read_table(spark, root, "annotations")
     g = F.col("geometry")
-    box = g.getField("bbox2d")
     kp = g.getField("keypoints")
-    poly = g.getField("polygon").getField("points")
-    coords = [box.getField(c) for c in ("x", "y", "width", "height")]
-    any_nan = coords[0].isNull() & F.lit(False)
-    for c in coords:
-        any_nan = any_nan | F.coalesce(F.isnan(c), F.lit(False))
     n_points = F.size(kp.getField("points"))
     joints = kp.getField("num_joints")
     problems = F.array(
-        F.when(box.isNotNull() & any_nan, F.lit("bbox_nan")),
-        F.when(box.isNotNull() & ((box.getField("width") < 0) | (box.getField("height") < 0)), F.lit("bbox_negative_size")),
+        *box_problems(g.getField("bbox2d")),
         F.when(
             kp.getField("points").isNotNull() & joints.isNotNull() & (n_points != joints * 2) & (n_points != joints * 3),
             F.lit("keypoints_length"),
         ),
-        F.when(poly.isNotNull() & (F.size(poly) < 3), F.lit("polygon_too_few_points")),
-        F.when(poly.isNotNull() & F.exists(poly, lambda v: F.coalesce(F.size(v), F.lit(-1)) != 2), F.lit("polygon_bad_vertex")),
+        *polygon_problems(g.getField("polygon")),
     )
     out = ann.select(
         "annotation_id", "annotation_type", F.array_sort(F.filter(problems, lambda x: x.isNotNull())).alias("problems")
