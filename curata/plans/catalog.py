@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from curata.operators.grouping import group_collect
 from curata.functions.times import utc_month_start
 from curata.session import run_dir
+from curata.plans.classes import normal_name
 from curata.sources.tables import read_table, write_table
 
 
@@ -225,8 +226,7 @@ def category_name_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Label classes whose names collide once case and surrounding white space
     are ignored, though their ids differ."""
     cats = read_table(spark, root, "categories").where(F.col("name").isNotNull())
-    normal = F.lower(F.regexp_replace("name", r"(?U)^\s+|\s+$", ""))
-    grouped = cats.groupBy(normal.alias("normal_name")).agg(
+    grouped = cats.groupBy(normal_name(F.col("name")).alias("normal_name")).agg(
         F.array_sort(F.collect_set("category_id")).alias("category_ids"),
         F.array_sort(F.collect_set("name")).alias("names"),
     )
