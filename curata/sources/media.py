@@ -3,9 +3,10 @@
 Both run as ``mapInArrow`` tasks: every task opens the store itself, reads its
 objects in 1 MiB chunks and, when a read breaks, retries up to ``attempts``
 times, resuming after the bytes already read.  A missing object is reported
-as ``failed`` (or ``missing``) with its error; it never stops the job.
+as ``failed`` (or ``missing``) with its error, and so is one that no attempt
+can read to its end; neither stops the job.
 
-Packing repartitions the manifest by a hash of the entry name into shards;
+Both deal objects to tasks by their bytes, so one task never gets far more than another.  When packing,
 each task streams one ZIP file, deflated and flat, written under a name that
 includes the task attempt and renamed when complete, so a retried or
 speculative task never leaves a half-written archive under the final name.
@@ -22,11 +23,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curata.operators.shards import deal_evenly
 from curata.session import ship_package
-from curata.sources.store import find_object, open_store, uri_to_path
+from curata.sources.store import find_object, open_store, stored_sizes, uri_to_path
 
 CHUNK = 1024 * 1024  # read size of one chunk, 1 MiB
 ATTEMPTS = 10
+SHARD_BYTES = 1 << 30  # media of one task
+ENTRY_BYTES = 4096  # what opening an object costs, in bytes read
+
+
+def _deal(rows: DataFrame, root: str, key: str, most: int, parts: int) -> DataFrame:
+    """``rows`` (with ``uri``) dealt to tasks by the bytes of their objects."""
+    sized = stored_sizes(rows, root).withColumn("stored_bytes", F.coalesce("stored_bytes", F.lit(0)) + ENTRY_BYTES)
+    return deal_evenly(sized, "stored_bytes", [key], most, parts).drop("stored_bytes")
+
+
+class UnreadableObject(OSError):
+    """A stored object that no attempt could read to its end."""
 
 
 def read_object(fs, path: str, sink, attempts: int = ATTEMPTS, chunk: int = CHUNK) -> tuple[int, int]:
@@ -54,7 +68,7 @@ def read_object(fs, path: str, sink, attempts: int = ATTEMPTS, chunk: int = CHUN
             if "not found" in str(exc).lower() or "no such file" in str(exc).lower():
                 raise FileNotFoundError(str(exc)) from exc
             last_error = exc
-    raise OSError(f"gave up after {attempts} attempts at byte {offset}: {last_error}")
+    raise UnreadableObject(f"gave up after {attempts} attempts at byte {offset}: {last_error}")
 
 
 def _ddl(schema: pa.Schema) -> str:
@@ -113,9 +127,8 @@ def fetch_blobs(uris: DataFrame, root: str, attempts: int = ATTEMPTS, with_conte
     """
     ship_package(uris.sparkSession)
     schema = _CONTENT_SCHEMA if with_content else _FETCH_SCHEMA
-    # Spread by an explicit number: the size of the URI texts says nothing of the media behind them.
-    tasks = 4 * uris.sparkSession.sparkContext.defaultParallelism
-    return uris.select("uri").repartition(tasks, "uri").mapInArrow(_fetch(root, attempts, with_content), _ddl(schema))
+    dealt = _deal(uris.select("uri"), root, "uri", SHARD_BYTES, 4 * uris.sparkSession.sparkContext.defaultParallelism)
+    return dealt.mapInArrow(_fetch(root, attempts, with_content), _ddl(schema))
 
 
 _PACK_SCHEMA = pa.schema(
@@ -172,19 +185,23 @@ def _pack(root: str, out_dir: str, attempts: int):
                     if path is None:
                         row = (entry, asset_id, uri, "missing", None, None, None, None, "not found")
                     else:
-                        # A read that still fails after its retries fails the task, so
-                        # Spark reruns the whole shard under a new attempt name.
                         info = zipfile.ZipInfo(entry, date_time=(1980, 1, 1, 0, 0, 0))
                         info.compress_type = zipfile.ZIP_DEFLATED
-                        with zf.open(info, "w", force_zip64=True) as member:
-
-                            def sink(data, member=member, sha=sha, crc=crc):
-                                member.write(data)
-                                sha.update(data)
-                                crc[0] = zlib.crc32(data, crc[0])
-
-                            size, _ = read_object(fs, path, sink, attempts)
-                        row = (entry, asset_id, uri, "packed", size, crc[0], sha.hexdigest(), final, None)
+                        try:
+                            with zf.open(info, "w", force_zip64=True) as member:
+
+                                def sink(data, member=member, sha=sha, crc=crc):
+                                    member.write(data)
+                                    sha.update(data)
+                                    crc[0] = zlib.crc32(data, crc[0])
+
+                                size, _ = read_object(fs, path, sink, attempts)
+                            row = (entry, asset_id, uri, "packed", size, crc[0], sha.hexdigest(), final, None)
+                        except UnreadableObject as broken:
+                            # What was written of it stays out of the archive's directory.
+                            zf.filelist.remove(info)
+                            del zf.NameToInfo[info.filename]
+                            row = (entry, asset_id, uri, "failed", None, None, None, None, str(broken))
                     for k, v in zip(_PACK_SCHEMA.names, row):
                         rows[k].append(v)
             if zf is not None:
@@ -201,32 +218,27 @@ def _pack(root: str, out_dir: str, attempts: int):
     return run
 
 
-ENTRIES_PER_SHARD = 10_000
-
-
 def pack_archives(
     manifest: DataFrame,
     root: str,
     out_dir: str,
     shards: int | None = None,
     attempts: int = ATTEMPTS,
-    entries_per_shard: int = ENTRIES_PER_SHARD,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Pack the objects of ``manifest`` (entry_name, asset_id, uri) into ZIP shards.
 
-    The manifest is repartitioned by entry-name hash into ``shards`` tasks
-    (default: enough for about ``entries_per_shard`` entries each, and at
-    least the session's parallelism); each task writes at most one
-    archive ``part-NNNNN.zip`` under ``out_dir``.  A failed entry is reported
-    as ``missing`` and never gets a member, so the archives hold exactly
-    the packed entries; no entries means no archive.  Returns one row per
+    Entries are dealt to shards by the bytes of their objects: no shard exceeds
+    its even share by more than one object.  There are ``shards`` of them
+    (default: the session's parallelism), or more if one would hold over
+    ``shard_bytes``; each task writes at most one archive ``part-NNNNN.zip``
+    under ``out_dir``.  An object that is not stored is reported as
+    ``missing``, one that cannot be read as ``failed``; the archives hold
+    exactly the packed entries, and no entries means no archive.  Returns one row per
     entry: entry_name, asset_id, uri, status, size_bytes, crc32, sha256,
     archive, error.
     """
     spark = manifest.sparkSession
-    ship_package(spark)
-    if not shards:
-        n_entries = manifest.count()
-        shards = max(1, spark.sparkContext.defaultParallelism, -(-n_entries // max(1, entries_per_shard)))
-    parts = manifest.select("entry_name", F.col("asset_id").cast("bigint"), "uri").repartition(shards, "entry_name")
-    return parts.mapInArrow(_pack(root, out_dir, attempts), _ddl(_PACK_SCHEMA))
+    rows = manifest.select("entry_name", F.col("asset_id").cast("bigint"), "uri")
+    dealt = _deal(rows, root, "entry_name", shard_bytes, shards or spark.sparkContext.defaultParallelism)
+    return dealt.mapInArrow(_pack(root, out_dir, attempts), _ddl(_PACK_SCHEMA))

@@ -18,6 +18,7 @@ import posixpath
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from curata.functions.uris import S3A, bytes_to_mb
 from curata.session import cut_lineage, local_path, ship_package
@@ -60,6 +61,29 @@ def find_object(fs, base: str, uri: str) -> str | None:
     return path if fs.get_file_info(path).type == pafs.FileType.File else None
 
 
+def stored_sizes(rows: DataFrame, root: str, name: str = "stored_bytes") -> DataFrame:
+    """Add the size of the object that each row's ``uri`` names; NULL if there is none."""
+    ship_package(rows.sparkSession)
+
+    def run(batches):
+        from pyarrow import fs as pafs
+
+        fs, base = open_store(root)
+        for batch in batches:
+            paths = []
+            for uri in batch.column("uri").to_pylist():
+                try:
+                    paths.append(uri_to_path(base, uri))
+                except FileNotFoundError:
+                    paths.append(None)
+            found = iter(fs.get_file_info([p for p in paths if p is not None]))
+            infos = [next(found) if p is not None else None for p in paths]
+            sizes = [i.size if i is not None and i.type == pafs.FileType.File else None for i in infos]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes, pa.int64())], names=[*batch.schema.names, name])
+
+    return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField(name, LongType())]))
+
+
 def path_to_uri(base: str, path: str) -> str:
     rel = posixpath.relpath(path, base)
     return S3A + rel
