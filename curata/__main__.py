@@ -1,12 +1,15 @@
 """Run one job from the command line.
 
     python -m curata <job> <table root> [--store STORE_ROOT] [--prefix URI_PREFIX]
-                     [--state FOLDER] [--out PATH] [--format parquet|json]
+                     [--selection PATH] [--state FOLDER] [--out PATH] [--format parquet|json]
                      [--show N] [--conf KEY=VALUE ...]
 
 The job's result is written to ``--out`` (Parquet by default) or shown.
 Jobs that read media take ``--store``, the root of the object store; the
 registration jobs append to the assets table under the table root.
+``export_own_selection`` exports the annotations whose ids the Parquet table
+``--selection`` holds, to the folder ``--state`` if given; ``import_delivery`` adds the tables under
+``--selection`` to those under the root.
 """
 
 from __future__ import annotations
@@ -16,7 +19,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from curata.plans import branches, catalog, export, imports, media, quality, rows, sketches, snapshots, storage, tables
+from curata.plans import (
+    boxes, branches, catalog, classes, coco, delivery, export, imports, media, quality, rows, sketches, snapshots, storage, tables, withdrawal,
+)
+from curata.sources.tables import read_tables
 from curata.streaming import jobs as streams
 
 # Jobs over a table root: job(spark, root).
@@ -51,6 +57,8 @@ TABLE_JOBS = {
         export.export_per_dataset,
         tables.create_typed_tables, tables.scan_typed_tables, tables.export_json_lines,
         media.archive_manifest,
+        boxes.boxes_outside_image, boxes.overlapping_boxes, classes.merge_duplicate_classes, coco.export_coco_labels,
+        withdrawal.withdraw_license,
         streams.stream_category_counts, streams.stream_imports_per_day, streams.stream_snapshot_retention,
         streams.stream_ingest_annotations,
     )
@@ -66,14 +74,18 @@ STORE_JOBS = {
 # under the root: called with the store root, the root and --prefix.
 REGISTER_JOBS = ("list_stored_media", "ingest_asset_batch", "replay_asset_batches")
 
+# Jobs that take rows chosen or brought by the caller, from --selection.
+OWN_ROWS_JOBS = ("export_own_selection", "import_delivery")
+
 
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="curata", description="Run one curata job.")
-    parser.add_argument("job", choices=sorted(set(TABLE_JOBS) | set(STORE_JOBS) | set(REGISTER_JOBS)))
+    parser.add_argument("job", choices=sorted(set(TABLE_JOBS) | set(STORE_JOBS) | set(REGISTER_JOBS) | set(OWN_ROWS_JOBS)))
     parser.add_argument("root", help="folder holding <table>.parquet")
     parser.add_argument("--store", help="object store root, for jobs that read media")
     parser.add_argument("--prefix", default=media.RAW_PREFIX, help="object uri prefix for listing and registration")
-    parser.add_argument("--state", help="progress folder of replay_asset_batches (reuse it to resume)")
+    parser.add_argument("--selection", help="table of annotation ids to export, or folder of the tables to import")
+    parser.add_argument("--state", help="folder of the export, or progress folder of a job that can be resumed")
     parser.add_argument("--out", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
@@ -86,10 +98,18 @@ def main(argv=None) -> int:
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
 
-    if (args.job in STORE_JOBS or args.job in REGISTER_JOBS) and not args.store:
+    if (args.job in STORE_JOBS or args.job in REGISTER_JOBS or args.job == "export_own_selection") and not args.store:
         parser.error(f"{args.job} needs --store")
     if args.job in STORE_JOBS:
         result = STORE_JOBS[args.job](spark, args.store, args.root)
+    elif args.job in OWN_ROWS_JOBS:
+        if not args.selection or (args.job == "import_delivery" and not args.state):
+            parser.error(f"{args.job} needs --selection" + (" and --state" if args.job == "import_delivery" else ""))
+        if args.job == "export_own_selection":
+            result = media.export_own_selection(spark, args.store, args.root, spark.read.parquet(args.selection), args.state)
+        else:
+            brought = read_tables(spark, args.selection, ("assets", "annotations"))
+            result = delivery.import_delivery(spark, brought["assets"], brought["annotations"], args.root, args.state)
     elif args.job == "list_stored_media":
         result = media.list_stored_media(spark, args.store, args.prefix)
     elif args.job == "ingest_asset_batch":

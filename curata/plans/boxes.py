@@ -13,7 +13,13 @@ from curata.sources.tables import read_table
 #: How far a box may pass an edge of its image before it counts.
 TOLERANCE = 0.000001
 
-BOX = F.col("geometry.bbox2d")
+BOX = "geometry.bbox2d"
+
+
+def _measurable() -> Column:
+    """Whether the row has a 2-D box that can be drawn, in a known coordinate system."""
+    box = F.col(BOX)
+    return sound(box_problems(box)) & box.coord_sys.isin(PIXEL, RELATIVE)
 
 
 def _inside(start: Column, length: Column, extent: Column) -> Column:
@@ -32,8 +38,7 @@ def boxes_outside_image(spark: SparkSession, root: str) -> DataFrame:
     share_inside, the part of the box's area within the image; every row
     counts, repeated ones too.
     """
-    boxes = read_table(spark, root, "annotations").where(sound(box_problems(BOX)) & BOX.coord_sys.isin(PIXEL, RELATIVE))
-    boxes = boxes.select("annotation_id", "asset_id", BOX.alias("box")).select("annotation_id", "asset_id", "box.*")
+    boxes = read_table(spark, root, "annotations").where(_measurable()).select("annotation_id", "asset_id", f"{BOX}.*")
     sized = boxes.join(image_sizes(read_table(spark, root, "assets")), "asset_id", "left")
     relative = F.col("coord_sys") == RELATIVE
     width, height = (F.when(relative, 1.0).otherwise(F.col(c).cast("double")) for c in ("image_width", "image_height"))
@@ -56,9 +61,9 @@ def pixel_boxes(annotations: DataFrame, assets: DataFrame) -> DataFrame:
     Relative boxes need the size of their asset and are left out without it.
     """
     boxes = annotations.where(
-        F.col("annotation_id").isNotNull() & F.col("asset_id").isNotNull() & sound(box_problems(BOX)) & BOX.coord_sys.isin(PIXEL, RELATIVE)
+        F.col("annotation_id").isNotNull() & F.col("asset_id").isNotNull() & _measurable()
     ).distinct()
-    boxes = boxes.select("asset_id", "annotation_id", "category_id", BOX.alias("box"))
+    boxes = boxes.select("asset_id", "annotation_id", "category_id", F.col(BOX).alias("box"))
     sized = boxes.join(image_sizes(assets), "asset_id", "left")
     extent = {"x": "image_width", "width": "image_width", "y": "image_height", "height": "image_height"}
     in_image = [in_pixels(F.col("box")[c], F.col("box.coord_sys"), F.col(e)).alias(c) for c, e in extent.items()]

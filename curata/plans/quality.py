@@ -112,18 +112,18 @@ def seg_mask_annotations(annotations: DataFrame) -> DataFrame:
     return annotations.where(F.col("annotation_type") == "seg_mask")
 
 
-def drop_all_null_fields(spark: SparkSession, root: str) -> DataFrame:
-    """Schema left after dropping all-NULL leaves of the seg_mask annotations.
+def drop_all_null_fields(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Drop all-NULL leaves of the seg_mask annotations.
 
-    One row per kept leaf: path, position (1-based, depth first), data_type.
-    The pruned rows themselves come from
-    :func:`curata.operators.nulls.drop_null_fields`.
+    The pruned rows are written to ``out`` as Parquet.  Returns the schema they
+    are left with, one row per kept leaf: path, position (1-based, depth first), data_type.
     """
     rows = seg_mask_annotations(read_table(spark, root, "annotations"))
     n_rows, counts, _ = leaf_counts(rows)
     pruned = drop_null_fields(rows, (n_rows, counts))
-    out = [(path_text(p), i + 1, t.simpleString()) for i, (p, t) in enumerate(leaf_types(pruned.schema))]
-    return spark.createDataFrame(out, "path string, position int, data_type string")
+    pruned.write.parquet(out or run_dir(spark, "drop_all_null_fields"))
+    kept = [(path_text(p), i + 1, t.simpleString()) for i, (p, t) in enumerate(leaf_types(pruned.schema))]
+    return spark.createDataFrame(kept, "path string, position int, data_type string")
 
 
 def geometry_consistency_check(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from curata.plans.export import TREE_KEYS
 from curata.session import run_dir
 from curata.sources.tables import read_tables, write_table
 
-MASK_URI = F.col("geometry.file_ref.uri")
+MASK_URI = "geometry.file_ref.uri"
 
 
 def _only_removed(rows: DataFrame, key: str) -> DataFrame:

@@ -13,9 +13,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from curata.functions.geometry import geometry_matches, known_split, known_type
 from curata.operators.ids import column_max, number_rows
@@ -23,16 +25,14 @@ from curata.plans.snapshots import AS_OF, RETAIN_DAYS, RETAIN_LAST, retention_cu
 from curata.schemas import ANNOTATIONS, IMPORT_USER, MEDIA_OBJECTS, TABLE_SNAPSHOTS
 from curata.functions.times import utc_date
 from curata.session import adaptive_cache, run_dir, ship_package
-from curata.sources.tables import read_table, write_table
+from curata.sources.tables import read_table, table_path, write_table
 
 ANNOTATION_COLUMNS = ("annotation_id", "split_name", "asset_id", "annotation_type", "category_id", "category_ids")
 
 
-def read_stream(spark: SparkSession, source: str, schema, glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, schema, files_per_trigger: int | None = None) -> DataFrame:
     """New Parquet files under ``source`` as a stream with a declared schema."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(source)
@@ -60,6 +60,16 @@ def _batch_writer(path: str, partition_cols=("batch",)):
     return write
 
 
+def _written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """What the micro-batches wrote to ``path``; no rows if none had any."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the row of the latest batch (last write wins)."""
     cols = [c for c in df.columns if c not in keys and c != "batch"]
@@ -70,7 +80,7 @@ def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
 # --- running counts -----------------------------------------------------------
 
 
-def category_counts_stream(spark: SparkSession, source: str, out: str, glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+def category_counts_stream(spark: SparkSession, source: str, out: str, files_per_trigger: int | None = None) -> DataFrame:
     """Running count of annotation rows and distinct assets per class.
 
     The stream keeps one state entry per distinct (category_id, asset_id)
@@ -79,28 +89,28 @@ def category_counts_stream(spark: SparkSession, source: str, out: str, glob: str
     changed; the result folds the latest count of every pair per class.
     """
     pairs_path = f"{out}/pairs"
-    stream = read_stream(spark, source, ANNOTATIONS, glob, files_per_trigger).select("category_id", "asset_id")
+    stream = read_stream(spark, source, ANNOTATIONS, files_per_trigger).select("category_id", "asset_id")
     counts = stream.groupBy("category_id", "asset_id").agg(F.count(F.lit(1)).alias("n"))
     _run(
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out}/checkpoint")
         .foreachBatch(_batch_writer(pairs_path))
     )
-    pairs = _latest(spark.read.parquet(pairs_path), ["category_id", "asset_id"])
+    pairs = _latest(_written(spark, pairs_path, "category_id int, asset_id long, n long, batch long"), ["category_id", "asset_id"])
     return pairs.groupBy("category_id").agg(
         F.sum("n").cast("bigint").alias("n_annotations"),
         F.count("asset_id").alias("n_assets"),
     )
 
 
-def imports_per_day_stream(spark: SparkSession, source: str, out: str, glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+def imports_per_day_stream(spark: SparkSession, source: str, out: str, files_per_trigger: int | None = None) -> DataFrame:
     """Import log rows per dataset name and UTC day, late rows included.
 
     No row is dropped for lateness: state is one entry per (dataset, day,
     user), which grows with days and users, not with rows.
     """
     path = f"{out}/groups"
-    stream = read_stream(spark, source, IMPORT_USER, glob, files_per_trigger)
+    stream = read_stream(spark, source, IMPORT_USER, files_per_trigger)
     day = utc_date(F.col("import_time")).alias("day")
     counts = stream.groupBy("dataset_name", day, "username").agg(F.count(F.lit(1)).alias("n"))
     _run(
@@ -108,7 +118,7 @@ def imports_per_day_stream(spark: SparkSession, source: str, out: str, glob: str
         .option("checkpointLocation", f"{out}/checkpoint")
         .foreachBatch(_batch_writer(path))
     )
-    groups = _latest(spark.read.parquet(path), ["dataset_name", "day", "username"])
+    groups = _latest(_written(spark, path, "dataset_name string, day date, username string, n long, batch long"), ["dataset_name", "day", "username"])
     return groups.groupBy("dataset_name", "day").agg(
         F.sum("n").cast("bigint").alias("n_imports"),
         F.count("username").alias("n_users"),
@@ -154,7 +164,6 @@ def snapshot_retention_stream(
     spark: SparkSession,
     source: str,
     out: str,
-    glob: str | None = None,
     files_per_trigger: int | None = None,
     as_of: dt.datetime = AS_OF,
     retain_days: int = RETAIN_DAYS,
@@ -171,7 +180,7 @@ def snapshot_retention_stream(
     cutoff = retention_cutoff(as_of, retain_days)
     cutoff_us = int((cutoff - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
     path = f"{out}/flags"
-    stream = read_stream(spark, source, TABLE_SNAPSHOTS, glob, files_per_trigger).select(
+    stream = read_stream(spark, source, TABLE_SNAPSHOTS, files_per_trigger).select(
         "snapshot_id", "branch", "table_name", F.unix_micros("committed_at").alias("committed_us")
     )
     flags = stream.groupBy("branch", "table_name").applyInPandasWithState(
@@ -182,7 +191,7 @@ def snapshot_retention_stream(
         GroupStateTimeout.NoTimeout,
     )
     _run(flags.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint").foreachBatch(_batch_writer(path)))
-    latest = _latest(spark.read.parquet(path), ["snapshot_id"])
+    latest = _latest(_written(spark, path, "snapshot_id long, branch string, table_name string, committed_us long, expired boolean, batch long"), ["snapshot_id"])
     return latest.select(
         "snapshot_id", "branch", "table_name", F.timestamp_micros("committed_us").alias("committed_at"), "expired"
     )
@@ -209,7 +218,6 @@ def ingest_annotations_stream(
     source: str,
     assets: DataFrame,
     out: str,
-    glob: str | None = None,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Validate streamed annotations, quarantine bad rows, drop repeats and
@@ -224,7 +232,7 @@ def ingest_annotations_stream(
     """
     adaptive_cache(spark)
     known = assets.select(F.col("asset_id").alias("_asset")).where(F.col("_asset").isNotNull()).distinct()
-    stream = read_stream(spark, source, ANNOTATIONS, glob, files_per_trigger).dropDuplicates()
+    stream = read_stream(spark, source, ANNOTATIONS, files_per_trigger).dropDuplicates()
     checked = stream.join(known, F.col("asset_id") == F.col("_asset"), "left").withColumn("reasons", _reasons("_asset")).drop("_asset")
     table = f"{out}/annotations.parquet"
     quarantine = f"{out}/quarantine"
@@ -244,7 +252,7 @@ def ingest_annotations_stream(
         df.unpersist()
 
     _run(checked.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(write))
-    return spark.read.schema(ANNOTATIONS).parquet(table).select(*ANNOTATION_COLUMNS)
+    return _written(spark, table, ANNOTATIONS).select(*ANNOTATION_COLUMNS)
 
 
 # --- registering streamed media -------------------------------------------------------------
@@ -256,7 +264,6 @@ def register_media_stream(
     assets_root: str,
     out: str,
     prefix: str,
-    glob: str | None = None,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Register newly stored objects as they arrive, with gapless asset ids.
@@ -293,40 +300,43 @@ def register_media_stream(
         if not fresh.isEmpty():
             write_table(fresh.select("asset_id", "filename", "uri"), assets_root, "assets", mode="append")
 
-    stream = read_stream(spark, source, MEDIA_OBJECTS, glob, files_per_trigger).select("uri")
+    stream = read_stream(spark, source, MEDIA_OBJECTS, files_per_trigger).select("uri")
     _run(stream.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(write))
-    fs_result = spark.read.parquet(registered)
-    return fs_result.select("uri", "filename", "asset_id")
-
+    return _written(spark, registered, "uri string, filename string, asset_id long").select("uri", "filename", "asset_id")
 
 
 # --- the jobs over a folder of table files ------------------------------------------------
 
 
-def _glob(table: str) -> str:
-    return f"{table}.parquet"
+def table_files(root: str, name: str) -> str:
+    """Stream source of a table, be it one file or a folder of files.
+
+    A stream cannot start from the path of a single file, but from a pattern
+    that matches it.
+    """
+    return f"{table_path(root, name)[:-1]}[t]"
 
 
 def stream_category_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Running count of annotation rows and distinct assets per class, from a
     stream of the annotations files under ``root``."""
     out = out or run_dir(spark, "stream_category_counts")
-    return category_counts_stream(spark, root, out, glob=_glob("annotations"))
+    return category_counts_stream(spark, table_files(root, "annotations"), out)
 
 
 def stream_imports_per_day(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Import log rows per dataset name and UTC day, from a stream of the import log."""
     out = out or run_dir(spark, "stream_imports_per_day")
-    return imports_per_day_stream(spark, root, out, glob=_glob("import_user"))
+    return imports_per_day_stream(spark, table_files(root, "import_user"), out)
 
 
 def stream_snapshot_retention(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Retention flags of catalog snapshots, from a stream of commits."""
     out = out or run_dir(spark, "stream_snapshot_retention")
-    return snapshot_retention_stream(spark, root, out, glob=_glob("table_snapshots"))
+    return snapshot_retention_stream(spark, table_files(root, "table_snapshots"), out)
 
 
 def stream_ingest_annotations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validated, deduplicated ingestion of a stream of annotations files."""
     out = out or run_dir(spark, "stream_ingest_annotations")
-    return ingest_annotations_stream(spark, root, read_table(spark, root, "assets"), out, glob=_glob("annotations"))
+    return ingest_annotations_stream(spark, table_files(root, "annotations"), read_table(spark, root, "assets"), out)

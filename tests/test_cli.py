@@ -26,3 +26,17 @@ def test_cli_lists_a_store(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "listing")
     assert main(["list_stored_media", "unused", "--store", store, "--prefix", "s3a://raw/", "--out", out]) == 0
     assert spark.read.parquet(out).count() == 4
+
+
+def test_cli_exports_and_imports_own_rows(spark):
+    from curata.sources.tables import read_table, write_table
+
+    folder = tempfile.mkdtemp(prefix="cli-own-")
+    chosen, report, store = (os.path.join(folder, name) for name in ("chosen", "report", "store"))
+    read_table(spark, data_dir("odd"), "annotations").where("annotation_type = 'keypoints'").select("annotation_id").write.parquet(chosen)
+    assert main(["export_own_selection", data_dir("odd"), "--store", folder, "--selection", chosen, "--state", f"{folder}/export", "--out", report]) == 0
+    assert spark.read.parquet(report).count() > 0 and os.path.isdir(f"{folder}/export/tables/assets")
+    for name in ("assets", "annotations"):
+        write_table(read_table(spark, data_dir("odd"), name).where("false"), store, name)
+    assert main(["import_delivery", store, "--selection", data_dir("odd"), "--state", f"{folder}/progress", "--out", f"{report}-2"]) == 0
+    assert read_table(spark, store, "assets").count() == spark.read.parquet(f"{report}-2").where("status = 'new'").select("uri").distinct().count()

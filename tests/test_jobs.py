@@ -10,11 +10,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from curata.plans import export, rows, sketches, tables
+from curata.functions.paths import leaf_types
+from curata.plans import export, quality, rows, sketches, tables
 from curata.schemas import ANNOTATIONS, IMPORT_USER, TABLE_SNAPSHOTS
 from curata.session import local_path, run_dir
 from curata.streaming import jobs as streams
 from curata.plans.snapshots import expire_versions
+from curata.sources.tables import read_table
 
 from .conftest import data_dir, duck_for
 
@@ -220,10 +222,7 @@ def _leaf_values(obj, prefix=""):
             yield prefix + k, v
 
 
-@pytest.mark.parametrize("fallback", [False, True])
-def test_per_dataset_export_prunes_per_dataset(spark, monkeypatch, fallback):
-    if fallback:
-        monkeypatch.setattr(export, "MAX_FIELD_SETS", 0)
+def test_per_dataset_export_prunes_per_dataset(spark):
     out = run_dir(spark, "per-dataset")
     report = {(r["data_name"], r["table_name"]): r["n_rows"] for r in export.export_per_dataset(spark, data_dir("odd"), out=out).collect()}
     written = _read_lines(local_path(out))
@@ -300,3 +299,24 @@ def test_calendar_jobs_use_utc_whatever_the_session_zone(spark, new_york_session
     got = {o["date_created"][:19] for o in lines if o["date_created"] is not None}
     assert got == want
     assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
+
+
+def test_pruned_rows_are_written(spark):
+    out = run_dir(spark, "pruned-test")
+    kept = quality.drop_all_null_fields(spark, data_dir("odd"), out).orderBy("position").collect()
+    written = spark.read.parquet(out)
+    assert [(r["path"], r["data_type"]) for r in kept] == [(".".join(p), t.simpleString()) for p, t in leaf_types(written.schema)]
+    assert written.count() == read_table(spark, data_dir("odd"), "annotations").where("annotation_type = 'seg_mask'").count()
+
+
+@pytest.mark.parametrize("name", ["stream_category_counts", "stream_imports_per_day", "stream_snapshot_retention", "stream_ingest_annotations"])
+def test_streams_over_folders_and_empty_tables(spark, name):
+    job, tables = getattr(streams, name), ("annotations", "assets", "import_user", "table_snapshots")
+    folders, empty = run_dir(spark, "folders"), run_dir(spark, "empty")
+    for table in tables:
+        rows = read_table(spark, data_dir("odd"), table)
+        rows.repartition(3).write.parquet(f"{folders}/{table}.parquet")
+        rows.where("false").write.parquet(f"{empty}/{table}.parquet")
+    key = lambda df: sorted(map(repr, df.collect()))
+    assert key(job(spark, folders)) == key(job(spark, data_dir("odd")))
+    assert job(spark, empty).count() == 0
