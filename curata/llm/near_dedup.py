@@ -140,7 +140,8 @@ def _side(nodes: DataFrame, name: str, *more: str) -> DataFrame:
 def link_nodes(nodes: DataFrame, docs: DataFrame, size: int, percent: int, text: str = "text") -> DataFrame:
     """``node`` and ``component`` of every node that is linked with another."""
     members = nodes.select("node", F.explode("bands").alias("band"))
-    crowded = members.groupBy("band").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node", "band")).alias("leader")).where("n > 1")
+    # One order of nodes for all bands: those of a large group then share a few leaders.
+    crowded = members.groupBy("band").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node")).alias("leader")).where("n > 1")
     members = materialize(members.join(crowded, "band").select("band", "node", "leader"), "bands")
     nodes = materialize(nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "doc_id", "n_shingles", "bits"), "nodes")
     # The sets of candidates alone.
