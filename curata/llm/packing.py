@@ -11,7 +11,9 @@ tasks, and a length that a third of all documents share is no burden.
 
 from __future__ import annotations
 
+import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from functools import lru_cache
 
@@ -25,20 +27,42 @@ from curata.llm.texts import WordCache, share_file, text_slices
 from curata.session import materialize, ship_package
 
 
+class _WordIds(WordCache):
+    """Words' token ids, as little-endian 32-bit integers."""
+
+    def __init__(self, tokenizer):
+        super().__init__(self._encode)
+        self.tokenizer, self.ready = tokenizer, {}
+
+    def _encode(self, word: str) -> bytes:
+        known = self.ready.get(word)
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes() if known is None else known
+
+    def prepare(self, words: set[str], at_once: int = 10_000) -> None:
+        """Encode those of ``words`` that are not known yet, many in one call."""
+        new = [word for word in words if word not in self and word not in self.older]
+        self.ready = {}
+        for at in range(0, len(new), at_once):
+            part = new[at : at + at_once]
+            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.ready |= {word: array("I", found.ids).tobytes() for word, found in zip(part, encoded)}
+
+
 @lru_cache(maxsize=2)
-def _word_ids(model: bytes) -> WordCache:
-    """The worker's cache of words' token ids, as little-endian 32-bit integers."""
+def _word_ids(model: bytes) -> _WordIds:
+    """The worker's cache of words."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(model.decode())
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return WordCache(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+    return _WordIds(tokenizer)
 
 
-def token_bytes(text: str | None, of: WordCache) -> bytes:
-    """A text's token ids as bytes; for tokenizers that drop white space and split at it."""
-    return b"".join(map(of.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
+def split_words(text: str | None) -> list[str]:
+    """What a text is encoded in, for tokenizers that drop white space and split at it."""
+    return text.replace("\n", " ").split(" ") if text else []
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id: int = 1, text: str = "text") -> DataFrame:
@@ -56,10 +80,12 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id:
     def cut(batches):
         of, task = _word_ids(model.value), TaskContext.get().partitionId()
         seen = np.zeros(length + 1, np.int64)
-        for batch in text_slices(batches, text):
+        for batch in text_slices(batches, text, 4 << 20):
             rows = []
-            for doc_id, value in zip(batch.column("doc_id").to_pylist(), batch.column(text).to_pylist()):
-                ids = token_bytes(value, of) + end
+            texts = list(map(split_words, batch.column(text).to_pylist()))
+            of.prepare(set().union(*texts))
+            for doc_id, words in zip(batch.column("doc_id").to_pylist(), texts):
+                ids = b"".join(map(of.__getitem__, words)) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at : at + 4 * length]
                     n = len(part) // 4
