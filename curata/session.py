@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -98,6 +100,27 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A :func:`materialize` whose folders are deleted at the end of the block.
+
+    For large intermediate results: write what is needed of them before the end.
+    """
+    made = []
+
+    def write(df: DataFrame, label: str) -> DataFrame:
+        made.append(run_dir(spark, label))
+        df.write.parquet(made[-1])
+        return spark.read.parquet(made[-1])
+
+    try:
+        yield write
+    finally:
+        for folder in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 _CACHED_PLAN_KEY = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
