@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from curata.llm.components import connected_components
 from curata.llm.texts import WordCache, text_slices
-from curata.session import materialize, ship_package
+from curata.session import materialize, scratch, ship_package
 
 #: 32 bands of 5 minima: a pair of similarity 0.8 shares no band once in 300,000 times.
 BANDS, ROWS, BITS = 32, 5, 4
@@ -132,45 +132,48 @@ def confirm_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return full.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).drop("set_a", "set_b")
 
 
-def _side(nodes: DataFrame, name: str, *more: str) -> DataFrame:
+def _side(nodes: DataFrame, name: str, *more: str | Column) -> DataFrame:
     """``nodes`` with their columns named for one side of a pair."""
     return nodes.select(*more, F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
 
 
 def link_nodes(nodes: DataFrame, docs: DataFrame, size: int, percent: int, text: str = "text") -> DataFrame:
-    """``node`` and ``component`` of every node that is linked with another."""
-    members = nodes.select("node", F.explode("bands").alias("band"))
-    # One order of nodes for all bands: those of a large group then share a few leaders.
-    crowded = members.groupBy("band").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node")).alias("leader")).where("n > 1")
-    members = materialize(members.join(crowded, "band").select("band", "node", "leader"), "bands")
-    nodes = materialize(nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "doc_id", "n_shingles", "bits"), "nodes")
-    # The sets of candidates alone.
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), text).join(nodes.select("doc_id"), F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
-    sets = materialize(node_sets(texts, size, text).join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
-
-    stars = members.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    stars = stars.join(_side(nodes, "a"), "a").join(_side(nodes, "b"), "b").where(look_alike(percent))
-    # At most one leader per band: the list is short.
-    nearest = F.sort_array(F.collect_list(F.struct(estimate_similarity("bits_a", "bits_b").alias("estimate"), "a")), asc=False)
-    pairs = stars.groupBy("b").agg(F.slice(nearest, 1, 2).alias("nearest")).select("b", F.explode("nearest.a").alias("a"))
-    components = connected_components(confirm_links(pairs, sets, percent))
-
-    of = F.coalesce("component", "node")
-    labelled = members.select("band", "node").join(components, "node", "left").select("band", "node", of.alias("component"))
-    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    mixed = materialize(labelled.join(mixed, "band").join(nodes, "node"), "mixed")
-    one, other = _side(mixed, "a", "band", "component").withColumnRenamed("component", "of_a"), _side(mixed, "b", "band", "component").withColumnRenamed("component", "of_b")
-    across = one.join(other, (one["band"] == other["band"]) & (F.col("of_a") < F.col("of_b")) & look_alike(percent))
-    across = across.select("a", "b", "of_a", "of_b", estimate_similarity("bits_a", "bits_b").alias("estimate")).distinct()
-    across = materialize(across, "across")
-    # The likeliest pair of two components first; if it links them, their other pairs need no look.
-    likeliest = across.groupBy("of_a", "of_b").agg(F.max_by(F.struct("a", "b"), "estimate").alias("pair")).select("pair.*", "of_a", "of_b")
-    joined = materialize(confirm_links(likeliest, sets, percent).select("of_a", "of_b"), "joined")
-    rest = confirm_links(across.join(joined, ["of_a", "of_b"], "left_anti"), sets, percent).select("of_a", "of_b")
-    joined = joined.union(rest).select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
-    merged = connected_components(joined).select(F.col("component").alias("merged"), F.col("node").alias("component"))
-    labels = nodes.join(components, "node", "left").select("node", of.alias("component")).join(merged, "component", "left")
-    return labels.select("node", F.coalesce("merged", "component").alias("component"))
+    """``node`` and ``component`` of every node that shares a band with another."""
+    # Sets, bands and pairs are several times the size of the result and go once it is written.
+    with scratch(docs.sparkSession) as keep:
+        members = nodes.select("node", F.explode("bands").alias("band"))
+        # One order of nodes for all bands: those of a large group then share a few leaders.
+        crowded = members.groupBy("band").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node")).alias("leader")).where("n > 1")
+        members = keep(members.join(crowded, "band").select("band", "node", "leader"), "bands")
+        nodes = keep(nodes.join(members.select("node").distinct(), "node", "left_semi"), "nodes")
+        # The sets of candidates alone.
+        texts = docs.select(F.col("doc_id").cast("long").alias("id"), text).join(nodes.select("doc_id"), F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
+        sets = keep(node_sets(texts, size, text).join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
+
+        stars = members.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+        stars = stars.join(_side(nodes, "a"), "a").join(_side(nodes, "b"), "b").where(look_alike(percent))
+        # At most one leader per band: the list is short.
+        nearest = F.sort_array(F.collect_list(F.struct(estimate_similarity("bits_a", "bits_b").alias("estimate"), "a")), asc=False)
+        pairs = stars.groupBy("b").agg(F.slice(nearest, 1, 2).alias("nearest")).select("b", F.explode("nearest.a").alias("a"))
+        components = connected_components(confirm_links(pairs, sets, percent))
+
+        of = F.coalesce("component", "node")
+        labelled = members.select("band", "node").join(components, "node", "left").select("band", "node", of.alias("component"))
+        mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
+        mixed = keep(labelled.join(mixed, "band").join(nodes, "node"), "mixed")
+        one, other = (_side(mixed, k, "band", F.col("component").alias(f"of_{k}"), F.col("bands").alias(f"bands_{k}")) for k in ("a", "b"))
+        # A pair counts in the first band that it shares.
+        first = F.array_intersect("bands_a", "bands_b")[0] == one["band"]
+        across = one.join(other, (one["band"] == other["band"]) & (F.col("of_a") < F.col("of_b")) & look_alike(percent) & first)
+        across = keep(across.select("a", "b", "of_a", "of_b", estimate_similarity("bits_a", "bits_b").alias("estimate")), "across")
+        # The likeliest pair of two components first; if it links them, their other pairs need no look.
+        likeliest = across.groupBy("of_a", "of_b").agg(F.max_by(F.struct("a", "b"), "estimate").alias("pair")).select("pair.*", "of_a", "of_b")
+        joined = keep(confirm_links(likeliest, sets, percent).select("of_a", "of_b"), "joined")
+        rest = confirm_links(across.join(joined, ["of_a", "of_b"], "left_anti"), sets, percent).select("of_a", "of_b")
+        joined = joined.union(rest).select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+        merged = connected_components(joined).select(F.col("component").alias("merged"), F.col("node").alias("component"))
+        labels = nodes.join(components, "node", "left").select("node", of.alias("component")).join(merged, "component", "left")
+        return materialize(labels.select("node", F.coalesce("merged", "component").alias("component")), "components")
 
 
 def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text") -> DataFrame:

@@ -16,6 +16,7 @@ import zlib
 from array import array
 from bisect import bisect_left, insort
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ class _WordIds(WordCache):
 
     def prepare(self, words: set[str], at_once: int = 10_000) -> None:
         """Encode those of ``words`` that are not known yet, many in one call."""
-        new = [word for word in words if word not in self and word not in self.older]
+        new = list(filterfalse(self.older.__contains__, filterfalse(self.__contains__, words)))
         self.ready = {}
         for at in range(0, len(new), at_once):
             part = new[at : at + at_once]
