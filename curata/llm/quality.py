@@ -98,6 +98,14 @@ def vote(asked: np.ndarray, known: np.ndarray, labels: np.ndarray, neighbours: i
     return np.clip(scores, 0, 1)
 
 
+def draw_labels(labels: DataFrame, most: int = 10_000) -> DataFrame:
+    """At most ``most`` rows of ``doc_id`` and ``label``, drawn by a hash of the id.
+
+    Draw before texts are joined: so few rows can be sent to every task, and no text is shuffled.
+    """
+    return labels.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most)
+
+
 def _sample(labelled: DataFrame, most: int, text: str) -> DataFrame:
     """At most ``most`` of the different rows, drawn by their hashes; whole texts move only for these."""
     hashed = labelled.withColumn("drawn", F.xxhash64(text, "label"))

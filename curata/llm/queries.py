@@ -101,6 +101,6 @@ def score_document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labelled ones; the rest are held out."""
     docs = _table(spark, root, "documents")
     held_out = id_remainder("doc_id", 5) == 0
-    labels = _table(spark, root, "labels").select("doc_id", F.col("quality").alias("label")).where("label IS NOT NULL")
-    labelled = docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id").select("text", "label")
+    labels = _table(spark, root, "labels").select("doc_id", F.col("quality").alias("label")).where(F.col("label").isNotNull() & ~held_out)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(quality.draw_labels(labels)), "doc_id").select("text", "label")
     return quality.score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), labelled, keep_text=False)
