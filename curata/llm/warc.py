@@ -15,18 +15,22 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curata.llm.texts import text_slices
+from curata.operators.shards import deal_evenly
 from curata.session import materialize, run_dir, ship_package
 from curata.sources.store import open_store
 
 _ORDER = ["url_key", "captured_at", "page_id", "archive", "offset"]
 _INDEX = "url_key string, captured_at long, page_id long, archive string, offset long, length long, run int"
 _PAGE = "urn:page:"
+#: Index entries that one task merges, and compressed bytes that one task reads back.
+RANGE_ENTRIES, READ_BYTES = 500_000, 128 << 20
 
 
 def url_key(url: Column) -> Column:
@@ -140,23 +144,35 @@ def merge_runs(runs: list[Iterator], key) -> Iterator:
 def merge_index(captures: DataFrame) -> DataFrame:
     """Index entries in the order of URL key, time and page, over all partitions.
 
-    A URL of very many captures is split by time and page as well.
+    Each task merges a range of about ``RANGE_ENTRIES`` entries, however long
+    the index; a URL of very many captures is split by time and page as well.
+    Runs stay in columns, and only the entries next in line are taken out.
     """
 
+    def entries(run: list[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in run:
+            for start in range(0, batch.num_rows, 1000):
+                yield from zip(*(column.to_pylist() for column in batch.slice(start, 1000).columns))
+
     def merge(batches):
-        runs: dict[int, list[tuple]] = {}
+        runs: dict[int, list[pa.RecordBatch]] = {}
         for batch in batches:
-            for entry in zip(*(column.to_pylist() for column in batch.columns)):
-                runs.setdefault(entry[-1], []).append(entry)
+            # Rows come sorted by run.
+            of = batch.column("run").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(of)) + 1).tolist(), len(of)]
+            for start, end in zip(cuts, cuts[1:]):
+                if end > start:
+                    runs.setdefault(int(of[start]), []).append(batch.slice(start, end - start))
         held = []
-        for entry in merge_runs([iter(run) for run in runs.values()], _key):
+        for entry in merge_runs([entries(run) for run in runs.values()], _key):
             held.append(entry)
             if len(held) == 10_000:
                 yield _batch(held)
                 held = []
         yield _batch(held)
 
-    ranged = captures.repartitionByRange(*_ORDER).sortWithinPartitions("run", *_ORDER)
+    ranges = max(captures.sparkSession.sparkContext.defaultParallelism, -(-captures.count() // RANGE_ENTRIES))
+    ranged = captures.repartitionByRange(ranges, *_ORDER).sortWithinPartitions("run", *_ORDER)
     return ranged.mapInArrow(merge, _INDEX).drop("run")
 
 
@@ -170,7 +186,8 @@ def read_archives(index: DataFrame, out: str) -> DataFrame:
 
     Returns ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``
     and ``refers_to``.  Digests of responses are those of the bytes read; one
-    that differs from its header raises an error.
+    that differs from its header raises an error.  Tasks get about equal
+    numbers of bytes to read, ``READ_BYTES`` at most.
     """
 
     def read(batches):
@@ -201,7 +218,9 @@ def read_archives(index: DataFrame, out: str) -> DataFrame:
             file.close()
 
     names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    placed = index.select("archive", "offset", "length").repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    places = index.select("archive", "offset", "length")
+    placed = deal_evenly(places, "length", ["archive", "offset"], READ_BYTES, index.sparkSession.sparkContext.defaultParallelism)
+    placed = placed.sortWithinPartitions("archive", "offset")
     return placed.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 

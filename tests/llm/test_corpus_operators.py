@@ -10,6 +10,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -210,6 +211,12 @@ def test_scores_use_the_whole_tree_however_little_is_shared(spark, monkeypatch,
     found = context_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 != 1).collect()
     wanted = context_tree_scores([t for i, t in rows if i % 5 != 1], [t for _, t in rows])
     assert np.allclose([x["score"] for x in sorted(found)], wanted, rtol=1e-6)
+    spelled = [[*(t or "").lower().split(), "\n"] for _, t in rows]
+    seen = Counter(w for (i, _), words in zip(rows, spelled) if i % 5 != 1 for w in words)
+    base = [sum(math.log10((seen[w] + 0.5) / (seen.total() + 0.5 * (len(seen) + 1))) for w in words) for words in spelled]
+    assert np.allclose([x["base_score"] for x in sorted(found)], base)
+    counts = [(len(words), sum(w in seen for w in words), seen.total()) for words in spelled]
+    assert [(x["n_tokens"], x["n_known"], x["train_tokens"]) for x in sorted(found)] == counts
 
 
 def test_neighbours_reach_the_promised_recall(spark):
@@ -253,6 +260,24 @@ def test_archives_give_back_every_page(spark):
     assert warc.archive_pages(pages.where("false"), F.lit(0)).count() == 0
 
 
+def test_runs_are_merged_in_order():
+    r = random.Random(10)
+    for n in range(8):
+        runs = [sorted(r.choices(range(50), k=r.randint(0, 30))) for _ in range(n)]
+        assert list(warc.merge_runs([iter(run) for run in runs], lambda x: x)) == sorted(x for run in runs for x in run)
+
+
+def test_index_follows_url_and_time_over_many_tasks(spark, tmp_path):
+    r = random.Random(11)
+    rows = [(k, f"http://{r.choice('abc')}.example/{r.randint(0, 20)}", "x" * r.randint(0, 50), None, r.randint(0, 9)) for k in range(3000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, refers_to long, captured_at long").repartition(7)
+    index = warc.merge_index(warc.write_archives(pages, str(tmp_path)))
+    found = [(x["url_key"], x["captured_at"], x["page_id"]) for x in index.collect()]
+    assert found == sorted((f"example,{url[7]}){url[16:]}", at, k) for k, url, _, _, at in rows)
+    read = warc.read_archives(index, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(read) >= 4 and sum(x["count"] for x in read) == 3000
+
+
 def test_chat_examples_train_each_reply_once(spark):
     turns = [(1, 0, "user", "<|end|>"), (1, 1, "assistant", "a<|"), (1, 2, "user", None), (1, 3, "assistant", "<||b"), (1, 4, "user", "<|text|>")]
     examples = chat_format.format_conversations(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
