@@ -20,7 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from curata.plans import (
-    boxes, branches, catalog, classes, coco, delivery, export, imports, media, quality, rows, sketches, snapshots, storage, tables, withdrawal,
+    boxes, branches, captures, catalog, classes, coco, delivery, export, imports, media, quality, rows, sketches, snapshots, storage, tables, withdrawal,
 )
 from curata.sources.tables import read_tables
 from curata.streaming import jobs as streams
@@ -58,7 +58,7 @@ TABLE_JOBS = {
         tables.create_typed_tables, tables.scan_typed_tables, tables.export_json_lines,
         media.archive_manifest,
         boxes.boxes_outside_image, boxes.overlapping_boxes, classes.merge_duplicate_classes, coco.export_coco_labels,
-        withdrawal.withdraw_license,
+        withdrawal.withdraw_license, captures.settle_asset_splits, captures.pair_pointclouds_with_images,
         streams.stream_category_counts, streams.stream_imports_per_day, streams.stream_snapshot_retention,
         streams.stream_ingest_annotations,
     )

@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from curata.operators.groups import linked_groups
+from curata.operators.nearest import pair_nearest
 from curata.operators.shards import deal_evenly
-from curata.plans import boxes, classes, coco, delivery, media, withdrawal
+from curata.plans import boxes, captures, classes, coco, delivery, media, withdrawal
 from curata.plans.export import TREE_TABLES
 from curata.schemas import SCHEMAS
 from curata.session import local_path, run_dir
@@ -279,3 +280,36 @@ def test_an_export_stays_open_to_sql(spark):
     assert {repr(r) for r in opened["dataset_info"].collect()} <= stored
     query = "SELECT count(*) FROM test_annotations JOIN test_assets USING (asset_id)"
     assert spark.sql(query).first()[0] > 0
+
+
+# --- captures and splits ----------------------------------------------------------
+
+
+@pytest.mark.parametrize("slot", [10_000_000, 10**12])
+def test_nearest_rows_equal_comparing_all(spark, slot):
+    r = random.Random(12)
+    asked = [(r.choice("aaab"), r.randint(0, 400), k) for k in range(300)] + [("c", 5, 300), (None, 5, 301), ("a", None, 302)]
+    offered = [(r.choice("aaab"), r.randint(0, 100) * r.choice([1, 4]), k) for k in range(60)] + [("d", 5, 60), (None, 5, 61), ("a", None, 62)]
+    frames = [
+        spark.createDataFrame(rows, "key string, s long, id long").select("key", F.timestamp_seconds("s").alias("at"), "id") for rows in (asked, offered)
+    ]
+    found = pair_nearest(*frames, "key", "at", "id", slot).select("id", "nearest_id", F.unix_seconds("nearest_at")).collect()
+    wanted = []
+    for key, s, k in asked:
+        near = [(abs(t - s), t, i) for other, t, i in offered if None not in (key, s, t) and other == key]
+        wanted.append((k, *(min(near)[:0:-1] if near else (None, None))))
+    assert sorted(map(tuple, found)) == wanted
+
+
+def test_settled_splits_stay(spark, tmp_path):
+    uris = [(1, "a"), (1, "b"), (2, "b"), (3, "c"), (4, None), (5, None), (2, "b")]
+    labels = [(1, "train"), (2, " Valid"), (2, "test"), (2, None), (3, "trainval"), (4, "TEST"), (4, "train"), (4, "train"), (9, "old"), (None, "val")]
+    root, out, again = (str(tmp_path / name) for name in ("in", "out", "again"))
+    for folder in (root, out):
+        write_table(table(spark, "assets", [{"asset_id": i, "uri": u} for i, u in uris]), folder, "assets")
+    write_table(table(spark, "annotations", [{"asset_id": i, "split_name": s} for i, s in labels]), root, "annotations")
+    found = captures.settle_asset_splits(spark, root, out).collect()
+    assert sorted(map(tuple, found)) == [(1, "test", 1), (2, "test", 2), (3, "undef", 1), (4, "train", 1), (5, "undef", 0)]
+    written = Counter((x["asset_id"], x["split_name"]) for x in read_table(spark, out, "annotations").collect())
+    assert written == {(1, "test"): 1, (2, "test"): 3, (3, "undef"): 1, (4, "train"): 3, (9, "old"): 1, (None, "val"): 1}
+    assert all(x["n_relabelled"] == 0 for x in captures.settle_asset_splits(spark, out, again).collect())
