@@ -14,6 +14,7 @@ the most frequent runs; texts are joined with the others that they hold.
 from __future__ import annotations
 
 from collections import Counter
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -76,19 +77,20 @@ def count_words(docs: DataFrame, trained: str, text: str = "text") -> DataFrame:
     return docs.select(text, trained).mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct bytes with their contexts, which of them each byte is, and where each text begins.
 
-    A text is its words with a space between them, and its end.  Bytes before it count as 0.
+    Texts are given by their tokens: words with a space between them, and an end.  Bytes before a text count as 0.
     """
-    spelled = [b" ".join(tokens(t)[:-1]) + END for t in texts]
+    spelled = [b" ".join(t[:-1]) + END for t in texts]
     sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
     starts = np.cumsum(sizes) - sizes
     codes = np.frombuffer(b"\0" * DEPTH + b"".join(spelled), np.uint8).astype(np.int64)
-    before = np.arange(sizes.sum()) - np.repeat(starts, sizes)
     gram = codes[DEPTH:].copy()
     for k in range(DEPTH):
-        gram |= np.where(before > k, codes[DEPTH - 1 - k : len(codes) - 1 - k], 0) << (8 * (k + 1))
+        gram |= codes[DEPTH - 1 - k : len(codes) - 1 - k] << (8 * (k + 1))
+    for k in range(DEPTH):  # a text's byte k has k bytes before it; the others are of the text before
+        gram[starts[sizes > k] + k] &= (1 << (8 * (k + 1))) - 1
     at, distinct = pd.factorize(gram)
     return distinct, at, starts
 
@@ -103,7 +105,7 @@ def count_grams(docs: DataFrame, trained: str, text: str = "text") -> DataFrame:
 
     def run(batches):
         for batch in text_slices(batches, text, 4 << 20):
-            distinct, at, starts = _grams(batch.column(text).to_pylist())
+            distinct, at, starts = _grams([tokens(t) for t in batch.column(text).to_pylist()])
             learn = np.repeat(batch.column(trained).to_numpy(zero_copy_only=False), np.diff(np.append(starts, len(at))))
             counts = [np.bincount(x, minlength=len(distinct)) for x in (at, at[learn])]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (distinct, *counts)], names=["gram", "n", "learned"])
@@ -222,8 +224,8 @@ def _largest(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(F.floor(F.log2("n") * 16) >= least) if least is not None else rows.limit(0)
 
 
-def look_up_grams(texts: list[str | None], known: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
-    """Of each text: the sum of the ``logs`` of its grams that are ``known`` (sorted), its length in bytes and its other grams."""
+def look_up_grams(texts: list[list[bytes]], known: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """Of each text, given by its tokens: the sum of the ``logs`` of its grams that are ``known`` (sorted), its length in bytes and its other grams."""
     distinct, at, starts = _grams(texts)
     where = np.searchsorted(known, distinct)
     there = np.append(known, -1)[where] == distinct
@@ -265,17 +267,27 @@ def score_documents(docs: DataFrame, trained: Column, text: str = "text") -> Dat
         bases = np.append(bases, 0.0)
         row_id = TaskContext.get().partitionId() << 33
         for batch in text_slices(batches, "text", 4 << 20):
-            rows, texts = [], batch.column("text").to_pylist()
+            texts = [tokens(value) for value in batch.column("text").to_pylist()]
             scores, sizes, others = look_up_grams(texts, known, logs)
-            for value in texts:
-                found = tokens(value)
-                at = np.fromiter((of.get(w, -1) for w in found), np.int64, len(found))
-                rare = Counter(w for w, k in zip(found, at.tolist()) if k < 0)
-                rows.append((row_id, len(found), int((at >= 0).sum()), bases[at].sum(), list(rare), list(rare.values())))
-                row_id += 1
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
-            columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("trained"), *columns, pa.array(scores), pa.array(sizes), others], names=names_out)
+            lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+            ends = np.cumsum(lengths)
+            words = list(chain.from_iterable(texts))
+            at = np.fromiter(map(of.get, words, repeat(-1)), np.int64, len(words))
+            missing = np.flatnonzero(at < 0)
+            cuts = np.searchsorted(missing, np.append(0, ends)).tolist()
+            missing = missing.tolist()
+            rare = [Counter(words[k] for k in missing[start:end]) for start, end in zip(cuts, cuts[1:])]
+            starts = ends - lengths  # a text has at least its end
+            counted = [
+                pa.array(np.arange(row_id, row_id + len(texts))),
+                pa.array(lengths),
+                pa.array(lengths - np.diff(cuts)),
+                pa.array(np.add.reduceat(bases[at], starts)),
+                pa.array([list(r) for r in rare], pa.list_(pa.binary())),
+                pa.array([list(r.values()) for r in rare], pa.list_(pa.int64())),
+            ]
+            row_id += len(texts)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("trained"), *counted, pa.array(scores), pa.array(sizes), others], names=names_out)
 
     schema = "doc_id long, trained boolean, row long, n_tokens long, n_known long, base_score double, rare array<binary>, times array<long>, score double, n_bytes long, grams array<long>"
     names_out = [part.split()[0] for part in schema.split(", ")]
