@@ -9,14 +9,17 @@ and drops most false candidates before the full sets are compared.
 A band's nodes are first compared with one of them, not with each other: each
 node with the few most similar of its bands' leaders.  What that links is one
 component, and only nodes of different components that look similar are
-compared further.  A group of any size so costs about its size, and every pair
-that shares a band is compared or already connected.
+compared further: pair by pair where a band has few nodes, and in blocks where
+it has many, as most of a large group may look alike without being linked.  A
+block's sets are compared at once and yield no more links than components.
+Every pair that shares a band is compared or already connected.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +32,8 @@ from curata.session import materialize, scratch, ship_package
 BANDS, ROWS, BITS = 32, 5, 4
 #: Five standard deviations of the estimate at similarity 0.8.
 SLACK = 0.17
+#: Bands of more nodes are compared in blocks of about so many nodes and shingles.
+CROWD, BLOCK_NODES, BLOCK_SHINGLES = 64, 1024, 1 << 19
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -132,6 +137,65 @@ def confirm_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return full.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).drop("set_a", "set_b")
 
 
+def count_common(owners: np.ndarray, shingles: np.ndarray, n: int, rare: int = 16) -> np.ndarray:
+    """How many shingles each two of ``n`` sets share, from the sets' elements."""
+    order = np.argsort(shingles, kind="stable")
+    owners, shingles = owners[order], shingles[order]
+    starts = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1]])
+    held = np.diff(np.r_[starts, len(shingles)])
+    common = np.zeros((n, n), np.float32)
+    few = np.repeat(held <= rare, held)
+    some, of = shingles[few], owners[few]
+    for k in range(1, rare):  # holders of a rare shingle stand next to each other
+        at = np.flatnonzero(some[k:] == some[:-k])
+        np.add.at(common, (of[at], of[at + k]), 1)
+    common += common.T
+    of, column = owners[~few], np.repeat(np.arange((held > rare).sum()), held[held > rare])
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        low, high = np.searchsorted(column, (first, first + 2048))
+        holds = np.zeros((n, 2048), np.float32)
+        holds[of[low:high], column[low:high] - first] = 1
+        common += holds @ holds.T
+    return common
+
+
+def link_sets(components: np.ndarray, owners: np.ndarray, shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links (component, smallest component it reaches) that similar sets make between components."""
+    n = len(components)
+    sizes = np.bincount(owners, minlength=n)
+    linked = (100 + percent) * count_common(owners, shingles, n).astype(np.int64) >= percent * (sizes[:, None] + sizes)
+    names, of = np.unique(components, return_inverse=True)
+    least = np.arange(len(names))
+    while True:
+        lower = least.copy()
+        np.minimum.at(lower, of, np.where(linked, least[of].astype(np.int32), n).min(axis=1))
+        lower = lower[lower]
+        if (lower == least).all():
+            moved = np.flatnonzero(least != np.arange(len(names)))
+            return names[moved], names[least[moved]]
+        least = lower
+
+
+def link_crowds(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (``of_a``, ``of_b``) between components of ``members`` (``band``, ``node``, ``component``, ``n_shingles``).
+
+    A band's nodes are dealt into blocks, and each two blocks are compared in a group of their own.
+    """
+    needed = F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)
+    dealt = members.join(members.groupBy("band").agg(F.ceil(needed).alias("blocks")), "band")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "component")
+
+    def link(table: pa.Table) -> pa.Table:
+        held = table["shingles"].combine_chunks()
+        owners = np.repeat(np.arange(len(held)), pc.list_value_length(held).to_numpy())
+        found = link_sets(table["component"].to_numpy(), owners, held.flatten().to_numpy(), percent)
+        return pa.table(dict(zip(("of_a", "of_b"), map(pa.array, found))))
+
+    full = dealt.join(sets, "node").select("band", "low", "high", "component", "shingles")
+    return full.groupBy("band", "low", "high").applyInArrow(link, "of_a long, of_b long").distinct()
+
+
 def _side(nodes: DataFrame, name: str, *more: str | Column) -> DataFrame:
     """``nodes`` with their columns named for one side of a pair."""
     return nodes.select(*more, F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
@@ -159,10 +223,13 @@ def link_nodes(nodes: DataFrame, docs: DataFrame, size: int, percent: int, text:
 
         of = F.coalesce("component", "node")
         labelled = members.select("band", "node").join(components, "node", "left").select("band", "node", of.alias("component"))
-        mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
+        mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n_members"))
+        mixed = mixed.where("low < high").select("band", "n_members")
         mixed = keep(labelled.join(mixed, "band").join(nodes, "node"), "mixed")
-        one, other = (_side(mixed, k, "band", F.col("component").alias(f"of_{k}"), F.col("bands").alias(f"bands_{k}")) for k in ("a", "b"))
-        # A pair counts in the first band that it shares.
+        crowds = keep(link_crowds(mixed.where(F.col("n_members") > CROWD), sets, percent), "crowds")
+        few = mixed.where(F.col("n_members") <= CROWD)
+        one, other = (_side(few, k, "band", F.col("component").alias(f"of_{k}"), F.col("bands").alias(f"bands_{k}")) for k in ("a", "b"))
+        # A pair counts in the first band that it shares; if that is a crowded one, it has been compared.
         first = F.array_intersect("bands_a", "bands_b")[0] == one["band"]
         across = one.join(other, (one["band"] == other["band"]) & (F.col("of_a") < F.col("of_b")) & look_alike(percent) & first)
         across = keep(across.select("a", "b", "of_a", "of_b", estimate_similarity("bits_a", "bits_b").alias("estimate")), "across")
@@ -170,7 +237,7 @@ def link_nodes(nodes: DataFrame, docs: DataFrame, size: int, percent: int, text:
         likeliest = across.groupBy("of_a", "of_b").agg(F.max_by(F.struct("a", "b"), "estimate").alias("pair")).select("pair.*", "of_a", "of_b")
         joined = keep(confirm_links(likeliest, sets, percent).select("of_a", "of_b"), "joined")
         rest = confirm_links(across.join(joined, ["of_a", "of_b"], "left_anti"), sets, percent).select("of_a", "of_b")
-        joined = joined.union(rest).select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+        joined = joined.union(rest).union(crowds).select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
         merged = connected_components(joined).select(F.col("component").alias("merged"), F.col("node").alias("component"))
         labels = nodes.join(components, "node", "left").select("node", of.alias("component")).join(merged, "component", "left")
         return materialize(labels.select("node", F.coalesce("merged", "component").alias("component")), "components")

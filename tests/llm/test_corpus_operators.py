@@ -128,6 +128,38 @@ def test_near_copies_are_linked(spark, no_docs):
     assert near_dedup.group_near_duplicates(no_docs).count() == 0
 
 
+def test_look_alikes_of_a_large_group_are_not_compared_pair_by_pair(spark, monkeypatch):
+    r = random.Random(6)
+    base = made_up_text(r, "en", 120).split()
+    rows = []
+    for k in range(240):  # made-up copies of one text, about half of them just too different to be linked
+        changed = list(base)
+        for at in r.sample(range(120), k % 12):
+            changed[at] = f"w{r.randrange(10**6)}"
+        rows.append((k, " ".join(changed)))
+    sets = [set(zip(w, w[1:])) for w in (t.split() for _, t in rows)]
+    component = list(range(240))
+    for _ in range(6):
+        for a in range(240):
+            for b in range(a):
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    component[a] = component[b] = min(component[a], component[b])
+    confirm, confirmed = near_dedup.confirm_links, []
+    monkeypatch.setattr(near_dedup, "confirm_links", lambda pairs, *more: confirmed.append(pairs.count()) or confirm(pairs, *more))
+    found = near_dedup.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(component))
+    assert 1 < len(set(component)) and sum(confirmed) < 10 * len(rows)
+
+
+@pytest.mark.parametrize("rare", [1, 3, 16])
+def test_common_shingles_of_sets(rare):
+    r = random.Random(7)
+    sets = [r.sample(range(40), r.randrange(1, 30)) for _ in range(25)]
+    owners, shingles = np.array([(k, x) for k, s in enumerate(sets) for x in s]).T
+    found = near_dedup.count_common(owners, shingles, len(sets), rare)
+    assert all(found[a, b] == len(set(sets[a]) & set(sets[b])) for a in range(25) for b in range(25) if a != b)
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.drop_equal_texts, corpus_pipeline.drop_similar_texts])
 def test_one_copy_stays_whatever_the_ids(spark, stage):
     r = random.Random(10)
