@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.operators.groups import linked_groups
-from curata.session import run_dir
+from curata.session import materialize, run_dir
 from curata.sources.tables import read_table, write_table
 
 
@@ -15,6 +15,19 @@ def normal_name(name: Column) -> Column:
     return F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))
 
 
+def _replace(rows: DataFrame, column: str, changes: DataFrame) -> DataFrame:
+    """``rows`` with whole values of a column replaced as ``changes`` (``old``, ``new``) say.
+
+    The changes are written first: their size is then known, and a small set is
+    sent to the rows instead of shuffling them.  If rows are shuffled, those
+    without a value are spread over all tasks.
+    """
+    changes = materialize(changes.select(F.col("old").alias("_old"), F.col("new").alias("_new"), F.lit(0).cast("long").alias("_none")), "changes")
+    spread = F.when(F.col(column).isNull(), F.xxhash64(*rows.columns)).otherwise(F.lit(0))
+    joined = rows.join(changes, (F.col(column) == F.col("_old")) & (spread == F.col("_none")), "left")
+    return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
+
+
 def replace_elements(rows: DataFrame, column: str, changes: DataFrame) -> DataFrame:
     """``rows`` with elements of an array column replaced as ``changes`` (``old``, ``new``) say.
 
@@ -27,15 +40,12 @@ def replace_elements(rows: DataFrame, column: str, changes: DataFrame) -> DataFr
     # One array's elements come together again; an array is one value of a row.
     placed = F.sort_array(F.collect_list(F.struct("_place", F.coalesce("new", "old").alias("element"))))
     changed = elements.groupBy("_array").agg(F.count("new").alias("_n"), placed.alias("_placed")).where("_n > 0")
-    changed = changed.select("_array", F.col("_placed.element").cast(kind).alias("_changed"))
-    joined = rows.join(changed, rows[column] == changed["_array"], "left")
-    return joined.withColumn(column, F.coalesce("_changed", column)).select(*rows.columns)
+    return _replace(rows, column, changed.select(F.col("_array").alias("old"), F.col("_placed.element").cast(kind).alias("new")))
 
 
 def replace_values(rows: DataFrame, column: str, changes: DataFrame) -> DataFrame:
     """``rows`` with values of a column replaced as ``changes`` (``old``, ``new``) say."""
-    joined = rows.join(changes, rows[column] == changes["old"], "left")
-    return joined.withColumn(column, F.coalesce("new", column)).select(*rows.columns)
+    return _replace(rows, column, changes)
 
 
 def merge_duplicate_classes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 and numbering spread over many tasks."""
 
 import io
+from collections import Counter
 from contextlib import redirect_stdout
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from curata.operators.ids import number_rows
 from curata.plans import catalog, export, imports, quality, rows, sketches, snapshots, storage
+from curata.plans.classes import replace_values
 
 from .conftest import data_dir
 
@@ -88,3 +90,18 @@ def test_numbering_spreads_rows_over_tasks(spark, many_partitions):
 def test_no_cross_joins(spark, job):
     text = plan_text(job(spark, data_dir("sf0.001")))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_rows_without_a_value_are_spread_when_values_are_replaced(spark):
+    rows = spark.range(4000).select("id", F.when(F.col("id") % 10 == 0, F.col("id").cast("int")).alias("category_id"))
+    changes = spark.createDataFrame([(10, 1), (20, 2)], "old int, new int")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        found = replace_values(rows, "category_id", changes).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {r["id"]: r["category_id"] for r in found} == {k: {10: 1, 20: 2}.get(k, k) if k % 10 == 0 else None for k in range(4000)}
+    assert max(Counter(r["task"] for r in found).values()) < 1000
