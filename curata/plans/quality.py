@@ -16,7 +16,7 @@ from curata.functions.geometry import box_problems, geometry_matches, known_spli
 from curata.functions.paths import leaf_types, parse_path, path_text
 from curata.operators.keys import duplicate_keys
 from curata.operators.nulls import drop_null_fields, leaf_counts, null_flags, null_profile
-from curata.session import adaptive_cache, run_dir
+from curata.session import adaptive_cache, materialize, run_dir
 from curata.sources.tables import read_table, write_table
 
 # Columns whose NULLs the store checks, as table -> nested paths.
@@ -173,21 +173,26 @@ def validate_batch(batch: DataFrame, assets: DataFrame) -> DataFrame:
 
     Reasons (ascending in the ``reasons`` array; empty means accepted):
     ``bad_geometry``, ``bad_split``, ``bad_type``, ``id_conflict``, ``null_id``,
-    ``unknown_asset``.  Conflicting ids are found by counting distinct rows per
-    id and joining back, so a hot id is split by adaptive skew handling
-    instead of landing in one window task.
+    ``unknown_asset``.
+
+    Most rows are the only one with their id and name a known asset.  The ids of
+    several rows and the unknown assets are found from these columns alone and
+    written, so that their size is known: if they are few, they are sent to the
+    rows, and only rows of repeated ids are shuffled whole.  Conflicting ids are
+    found by counting distinct rows per id and joining back, so a hot id is
+    split by adaptive skew handling instead of landing in one window task.
     """
-    rows = batch.distinct()
-    per_id = (
-        rows.where(F.col("annotation_id").isNotNull())
-        .groupBy("annotation_id")
-        .agg(F.count(F.lit(1)).alias("_versions"))
-        .where(F.col("_versions") > 1)
-    )
-    known_assets = assets.select(F.col("asset_id").alias("_asset")).where(F.col("_asset").isNotNull()).distinct()
-    tagged = rows.join(per_id, "annotation_id", "left").join(
-        known_assets, F.col("asset_id") == F.col("_asset"), "left"
-    )
+    repeated = materialize(duplicate_values(batch.select("annotation_id"), "annotation_id").select(F.col("annotation_id").alias("_id")), "repeated-ids")
+    same_id = batch["annotation_id"].eqNullSafe(repeated["_id"])
+    once = batch.join(repeated, same_id, "left_anti").withColumn("_versions", F.lit(1).cast("bigint"))
+    rows = batch.join(repeated, same_id, "left_semi").distinct()
+    per_id = rows.where(F.col("annotation_id").isNotNull()).groupBy("annotation_id").agg(F.count(F.lit(1)).alias("_versions"))
+    tagged = once.unionByName(rows.join(per_id.where(F.col("_versions") > 1), "annotation_id", "left"))
+
+    known_assets = assets.select("asset_id").where(F.col("asset_id").isNotNull())
+    named = batch.select("asset_id").where(F.col("asset_id").isNotNull()).distinct()
+    unknown = materialize(named.join(known_assets, "asset_id", "left_anti").select(F.col("asset_id").alias("_unknown")), "unknown-assets")
+    tagged = tagged.join(unknown, F.col("asset_id") == F.col("_unknown"), "left")
     t, g = F.col("annotation_type"), F.col("geometry")
     # a type that is not one of the five has no expected member, so its
     # expected member counts as NULL
@@ -196,9 +201,9 @@ def validate_batch(batch: DataFrame, assets: DataFrame) -> DataFrame:
         F.when(bad_geometry, F.lit("bad_geometry")),
         F.when(~F.coalesce(known_split(F.col("split_name")), F.lit(False)), F.lit("bad_split")),
         F.when(~F.coalesce(known_type(t), F.lit(False)), F.lit("bad_type")),
-        F.when(F.col("_versions").isNotNull(), F.lit("id_conflict")),
+        F.when(F.col("_versions") > 1, F.lit("id_conflict")),
         F.when(F.col("annotation_id").isNull(), F.lit("null_id")),
-        F.when(F.col("_asset").isNull(), F.lit("unknown_asset")),
+        F.when(F.col("asset_id").isNull() | F.col("_unknown").isNotNull(), F.lit("unknown_asset")),
     )
     return tagged.select(*batch.columns, F.array_sort(F.filter(reasons, lambda x: x.isNotNull())).alias("reasons"))
 

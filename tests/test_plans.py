@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from curata.operators.ids import number_rows
 from curata.plans import catalog, export, imports, quality, rows, sketches, snapshots, storage
 from curata.plans.classes import replace_values
+from curata.plans.quality import validate_batch
+from curata.schemas import SCHEMAS
+from curata.sources.tables import conform
 
 from .conftest import data_dir
 
@@ -105,3 +108,12 @@ def test_rows_without_a_value_are_spread_when_values_are_replaced(spark):
             spark.conf.set(key, value)
     assert {r["id"]: r["category_id"] for r in found} == {k: {10: 1, 20: 2}.get(k, k) if k % 10 == 0 else None for k in range(4000)}
     assert max(Counter(r["task"] for r in found).values()) < 1000
+
+
+def test_rows_with_ids_of_their_own_are_validated_in_place(spark):
+    schema = SCHEMAS["annotations"]
+    batch = conform(spark.range(0, 400, 1, 4).select(F.col("id").cast("string").alias("annotation_id"), (F.col("id") % 5).alias("asset_id")), schema)
+    batch = batch.withColumn("split_name", F.expr("annotation_id div 100").cast("string"))
+    found = validate_batch(batch, spark.range(4).select(F.col("id").alias("asset_id"))).withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 400 and len({(r["split_name"], r["task"]) for r in found}) == 4
+    assert all(("unknown_asset" in r["reasons"]) == (r["asset_id"] == 4) and "id_conflict" not in r["reasons"] for r in found)
