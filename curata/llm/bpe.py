@@ -14,6 +14,8 @@ import hashlib
 import json
 import re
 import unicodedata
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -115,9 +117,12 @@ class TextCodec:
     The file's steps must be those of a lower-casing word tokenizer: NFC, white
     space made equal, lower case, a split by pattern, byte-level symbols and BPE
     with a word-end suffix, without a decoder.
+
+    ``encode_word`` gives the ids of one word in byte-level symbols; the default
+    is a :class:`PrefixEncoder` of the file's merges.
     """
 
-    def __init__(self, description: str):
+    def __init__(self, description: str, encode_word: Callable[[str], list[int]] | None = None):
         spec = json.loads(description)
         model, steps = spec["model"], spec["normalizer"]["normalizers"]
         split, bytes_ = spec["pre_tokenizer"]["pretokenizers"]
@@ -128,12 +133,17 @@ class TextCodec:
         self.names.update({i: token for token, i in self.special.items()})
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else re.compile("(?!)")
         self.words = regex.compile(split["pattern"]["Regex"])
-        encoder = PrefixEncoder(model["vocab"], model["merges"], model["end_of_word_suffix"])
+        encode_word = encode_word or PrefixEncoder(model["vocab"], model["merges"], model["end_of_word_suffix"]).encode
         symbols = {b: s for b, s in enumerate(byte_symbols())}
-        self.of_word = WordCache(lambda w: np.array(encoder.encode(w.encode().decode("latin-1").translate(symbols)), "<u4").tobytes(), 200_000)
-        self.of_chunk = WordCache(self._encode_chunk, 200_000)
 
-    def _encode_chunk(self, chunk: str) -> bytes:
+        def of_word(word: str) -> bytes:
+            # printable ASCII characters are their own symbols
+            return array("I", encode_word(word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(symbols))).tobytes()
+
+        self.of_word = WordCache(of_word, 200_000)
+        self.of_chunk = WordCache(self.encode_chunk, 200_000)
+
+    def encode_chunk(self, chunk: str) -> bytes:
         """Ids of text without blanks."""
         ids = []
         for part in self.at_special.split(chunk):

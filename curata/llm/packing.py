@@ -12,11 +12,12 @@ tasks, and a length that a third of all documents share is no burden.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from array import array
 from bisect import bisect_left, insort
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -24,46 +25,50 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curata.llm.texts import WordCache, share_file, text_slices
+from curata.llm.bpe import TextCodec
+from curata.llm.texts import share_file, text_slices
 from curata.session import materialize, ship_package
 
 
-class _WordIds(WordCache):
-    """Words' token ids, as little-endian 32-bit integers."""
+class _WordCodec(TextCodec):
+    """Splits texts into words itself and has the tokenizers library merge each word.
 
-    def __init__(self, tokenizer):
-        super().__init__(self._encode)
-        self.tokenizer, self.ready = tokenizer, {}
+    The library's own steps before the merges take most of its time.
+    """
+
+    def __init__(self, tokenizer, whole: Callable[[str], bytes]):
+        merge = tokenizer.model.tokenize
+        super().__init__(tokenizer.to_str(), lambda word: [token.id for token in merge(word)])
+        self.whole = whole
 
-    def _encode(self, word: str) -> bytes:
-        known = self.ready.get(word)
-        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes() if known is None else known
+    def encode_chunk(self, chunk: str) -> bytes:
+        """Ids of text without blanks.
 
-    def prepare(self, words: set[str], at_once: int = 10_000) -> None:
-        """Encode those of ``words`` that are not known yet, many in one call."""
-        new = list(filterfalse(self.older.__contains__, filterfalse(self.__contains__, words)))
-        self.ready = {}
-        for at in range(0, len(new), at_once):
-            part = new[at : at + at_once]
-            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.ready |= {word: array("I", found.ids).tobytes() for word, found in zip(part, encoded)}
+        The library alone splits characters that are not assigned yet, as
+        Unicode versions differ in them.
+        """
+        if not chunk.isascii() and "Cn" in map(unicodedata.category, chunk):
+            return self.whole(chunk)
+        return super().encode_chunk(chunk)
 
 
 @lru_cache(maxsize=2)
-def _word_ids(model: bytes) -> _WordIds:
-    """The worker's cache of words."""
+def _encoder(description: bytes) -> Callable[[str], bytes]:
+    """Gives a text's ids as little-endian 32-bit integers; kept by the worker with its caches of words."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(model.decode())
+    tokenizer = Tokenizer.from_str(description.decode())
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return _WordIds(tokenizer)
 
+    def whole(text: str) -> bytes:
+        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-def split_words(text: str | None) -> list[str]:
-    """What a text is encoded in, for tokenizers that drop white space and split at it."""
-    return text.replace("\n", " ").split(" ") if text else []
+    try:
+        return _WordCodec(tokenizer, whole).encode
+    except (KeyError, TypeError, ValueError):  # not a tokenizer of lower-case words
+        return whole
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id: int = 1, text: str = "text") -> DataFrame:
@@ -79,14 +84,12 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
-        of, task = _word_ids(model.value), TaskContext.get().partitionId()
+        encode, task = _encoder(model.value), TaskContext.get().partitionId()
         seen = np.zeros(length + 1, np.int64)
         for batch in text_slices(batches, text, 4 << 20):
             rows = []
-            texts = list(map(split_words, batch.column(text).to_pylist()))
-            of.prepare(set().union(*texts))
-            for doc_id, words in zip(batch.column("doc_id").to_pylist(), texts):
-                ids = b"".join(map(of.__getitem__, words)) + end
+            for doc_id, content in zip(batch.column("doc_id").to_pylist(), batch.column(text).to_pylist()):
+                ids = (encode(content) if content else b"") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at : at + 4 * length]
                     n = len(part) // 4

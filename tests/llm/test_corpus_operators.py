@@ -94,6 +94,33 @@ def test_packing_fills_sequences_without_gaps(docs, no_docs, texts):
     assert packing.pack_documents(no_docs, tokenizer("word_bpe_49k.json")).count() == 0
 
 
+def test_packing_merges_each_word_once():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    merged = []
+
+    class Counting:
+        """The library's tokenizer, noting which words it merges."""
+
+        class model:
+            @staticmethod
+            def tokenize(word):
+                merged.append(word)
+                return library.model.tokenize(word)
+
+        to_str = library.to_str
+
+    def whole(text):
+        return np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    codec = packing._WordCodec(Counting, whole)
+    # made up for the test: one word in several spellings, and characters that are not assigned
+    for text in ("Wordlet wordlet, (wordlet) WORDLET's", "ΑΣ e\u0301t\u00e9 x\u0558y \U0003fb8f!", "<|endoftext|>wordlet\n'stop"):
+        assert codec.encode(text) == whole(text)
+    assert merged.count("wordlet") == 1
+
+
 def test_equal_texts(docs, no_docs, texts):
     groups = {}
     for i, t in texts:
