@@ -239,6 +239,19 @@ def test_per_dataset_export_prunes_per_dataset(spark):
     assert set(written) <= set(report)
 
 
+def test_rows_of_large_datasets_are_not_shuffled_to_be_written(spark):
+    rows = spark.range(0, 4000, 1, 4).selectExpr(
+        "if(id % 100 = 0, 'small', 'large') AS data_name", "'annotations' AS table_name",
+        "concat(spark_partition_id(), ':', id) AS value", "id % 100 != 0 AS _large",
+    )
+    placed = export._placed({"annotations": rows}).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(r["value"] for r in placed) == sorted(r["value"] for r in rows.collect())
+    sources = {}
+    for r in placed:
+        sources.setdefault((r["data_name"], r["task"]), set()).add(r["value"].split(":")[0])
+    assert sorted(map(sorted, sources.values())) == [["0"], ["0", "1", "2", "3"], ["1"], ["2"], ["3"]]
+
+
 def test_propagation_dry_run_equals_the_written_result(spark):
     from curata.plans import branches
 
